@@ -1,0 +1,20 @@
+"""Joins against small configuration tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a lookup table is shipped to every task.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark a lookup table for broadcast when its row count is within bound.
+
+    The count is taken on the table itself (a cheap scan of a configuration
+    table). Beyond the bound the table is returned unmarked, and the join
+    falls back to a shuffle join chosen by the optimizer.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
