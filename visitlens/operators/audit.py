@@ -19,9 +19,10 @@ from visitlens.functions.expressions import (
     parse_visit_time,
     percent,
 )
+from visitlens.functions.sql_fragments import KEY, filled, pct, tagged_sql, visit_time
 from visitlens.operators import dedup
 from visitlens.operators.lookup import broadcast_if_small
-from visitlens.profile import DEFAULT_PROFILE, Profile
+from visitlens.profile import DEFAULT_PROFILE, SOURCE_FIELDS, Profile
 
 
 def _one():
@@ -416,3 +417,90 @@ def facility_scorecard(
         p.facility, "policy", "rows", "duplicated_rows", "clean_visits",
         "invalid_times", "late_rows", *scores,
     )
+
+
+# Reference statements (DuckDB) of what the audit queries return.
+
+_ALL72 = ", ".join(SOURCE_FIELDS)
+
+EXACT_DUPLICATE_COUNT_SQL = f"""
+SELECT count(*) AS input_rows, (SELECT count(*) FROM (SELECT DISTINCT {_ALL72} FROM visit_extract)) AS distinct_records,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_ALL72} FROM visit_extract)) AS surplus_copies
+FROM visit_extract
+"""
+DUPLICATES_BY_FACILITY_SQL = f"""
+WITH {tagged_sql()}
+SELECT HospitalName, count(*) AS duplicate_rows FROM t WHERE key_count >= 2 GROUP BY ALL
+"""
+DUPLICATE_COPY_HISTOGRAM_SQL = f"""
+SELECT key_count AS copies, count(*) AS keys, key_count * count(*) AS rows
+FROM (SELECT {KEY}, count(*) AS key_count FROM visit_extract GROUP BY ALL) GROUP BY key_count
+"""
+DEDUP_FUNNEL_SQL = f"""
+WITH {tagged_sql()}
+SELECT (SELECT count(*) FROM visit_extract) AS input_rows,
+  (SELECT count(*) FROM visit_extract) - (SELECT count(*) FROM (SELECT DISTINCT {_ALL72} FROM visit_extract)) AS exact_copies,
+  (SELECT count(*) FROM t WHERE key_count >= 2) AS duplicated_rows,
+  (SELECT count(*) FROM t WHERE key_count = 1) AS unique_rows,
+  (SELECT count(*) FROM survivors) AS survivors,
+  (SELECT count(*) FROM d WHERE policy IS NULL) AS unlisted_lost,
+  (SELECT count(*) FROM clean_ids) AS clean_rows
+"""
+SURVIVORS_BY_RULE_SQL = f"""
+WITH {tagged_sql()},
+g AS (SELECT DISTINCT rule_group, policy FROM facility_policies UNION ALL SELECT NULL, NULL)
+SELECT g.rule_group, g.policy,
+  (SELECT count(*) FROM d WHERE d.rule_group IS NOT DISTINCT FROM g.rule_group) AS duplicated_rows,
+  (SELECT count(*) FROM d WHERE d.rule_group IS NOT DISTINCT FROM g.rule_group
+     AND d.row_id IN (SELECT row_id FROM survivors)) AS survivors
+FROM g
+"""
+DAILY_VISIT_VOLUME_SQL = f"""
+WITH {tagged_sql()},
+c AS (SELECT *, CAST({visit_time()} AS DATE) AS visit_date FROM clean)
+SELECT HospitalName, visit_date, count(*) AS visits,
+  count_if(coalesce(C_Patient_Class = 'E', false)) AS emergency,
+  count_if(coalesce(C_Patient_Class = 'I', false)) AS inpatient,
+  count_if(coalesce(C_Patient_Class = 'O', false)) AS outpatient,
+  count_if(C_Patient_Class IS NULL OR C_Patient_Class NOT IN ('E', 'I', 'O')) AS other
+FROM c WHERE visit_date IS NOT NULL GROUP BY ALL
+"""
+LATE_ARRIVAL_SUMMARY_SQL = f"""
+WITH l AS (
+  SELECT HospitalName, (epoch_us(received_at) - epoch_us({visit_time()})) / 3600000000.0 AS lag
+  FROM visit_extract)
+SELECT HospitalName, count(*) AS rows, count_if(lag > 48) AS late_rows,
+  {pct('count_if(lag > 48)', 'count(*)')} AS late_percent, max(lag) AS max_lag_hours,
+  count_if(lag < 0) AS negative_lag_rows
+FROM l WHERE lag IS NOT NULL GROUP BY ALL
+"""
+INVALID_VISIT_TIMES_SQL = f"""
+WITH {tagged_sql()}
+SELECT HospitalName, count(*) AS rows, count_if(vt IS NULL) AS invalid_rows,
+  count_if(vt IS NULL AND key_count >= 2) AS invalid_duplicated,
+  arg_min(C_Visit_Date_Time, row_id) FILTER (WHERE vt IS NULL) AS example
+FROM t GROUP BY ALL HAVING count_if(vt IS NULL) > 0
+"""
+UNLISTED_FACILITY_LOSSES_SQL = f"""
+WITH {tagged_sql()},
+nf AS (SELECT {KEY}, count(DISTINCT HospitalName) AS nfac FROM visit_extract GROUP BY ALL),
+lost AS (SELECT * FROM t WHERE key_count >= 2 AND HospitalName NOT IN (SELECT HospitalName FROM facility_policies)),
+lk AS (SELECT DISTINCT HospitalName, {KEY} FROM lost)
+SELECT lk.HospitalName,
+  (SELECT count(*) FROM lost WHERE lost.HospitalName = lk.HospitalName) AS lost_rows,
+  count(*) AS lost_keys,
+  count_if(nf.nfac >= 2) AS cross_facility_keys
+FROM lk JOIN nf ON lk.C_Unique_Patient_ID IS NOT DISTINCT FROM nf.C_Unique_Patient_ID
+  AND lk.Visit_ID IS NOT DISTINCT FROM nf.Visit_ID AND lk.C_Patient_Class IS NOT DISTINCT FROM nf.C_Patient_Class
+GROUP BY lk.HospitalName
+"""
+QUARANTINE_INVALID_ROWS_SQL = f"""
+SELECT row_id, reasons, reasons = '' AS passed FROM (
+  SELECT row_id, array_to_string(list_filter([
+    CASE WHEN {visit_time()} IS NULL THEN 'invalid_time' END,
+    CASE WHEN NOT {filled('C_Unique_Patient_ID')} THEN 'blank_patient' END,
+    CASE WHEN NOT {filled('Visit_ID')} THEN 'blank_visit' END,
+    CASE WHEN NOT {filled('C_Patient_Class')} THEN 'blank_class' END,
+    CASE WHEN NOT {filled('C_Processed_Facility_ID')} THEN 'blank_facility_id' END], lambda x: x IS NOT NULL), ';') AS reasons
+  FROM visit_extract)
+"""

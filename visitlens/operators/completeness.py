@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.expressions import is_filled, parse_visit_time, percent, week_start
-from visitlens.profile import DEFAULT_PROFILE, Profile
+from visitlens.functions.sql_fragments import filled, pct, tagged_sql
+from visitlens.profile import DEFAULT_PROFILE, DEFAULT_TIERS, Profile
 
 VISITS = "visits"
 
@@ -310,3 +311,44 @@ def null_versus_placeholder(
         "field_name", "rows", "nulls", "placeholders", "lookalikes",
         (F.col("rows") - F.col("nulls") - F.col("placeholders")).alias("filled"),
     )
+
+
+# Reference statements (DuckDB) of what the completeness queries return.
+
+
+def _tier_sql(tier: int) -> str:
+    fields = DEFAULT_TIERS[tier]
+    cols = ",\n  ".join(f"{pct('count_if(' + filled(f) + ')', 'count(*)')} AS {f}" for f in fields)
+    return f"WITH {tagged_sql()} SELECT HospitalName,\n  {cols}\nFROM clean GROUP BY HospitalName"
+
+
+COMPLETENESS_TIER1_SQL = _tier_sql(1)
+COMPLETENESS_TIER2_SQL = _tier_sql(2)
+COMPLETENESS_TIER3_SQL = _tier_sql(3)
+
+_ALL_TIER_FIELDS = list(dict.fromkeys(f for t in sorted(DEFAULT_TIERS) for f in DEFAULT_TIERS[t]))
+
+STATEWIDE_FIELD_COMPLETENESS_SQL = f"""
+WITH {tagged_sql()},
+per AS (
+  {" UNION ALL ".join(f"SELECT HospitalName, '{f}' AS field_name, count(*) AS visits, count_if({filled(f)}) AS filled FROM clean GROUP BY HospitalName" for f in _ALL_TIER_FIELDS)})
+SELECT field_name, CAST(sum(visits) AS BIGINT) AS visits, CAST(sum(filled) AS BIGINT) AS filled,
+  {pct('sum(filled)', 'sum(visits)')} AS percent,
+  CAST(count_if(filled * 100 < visits * 50) AS BIGINT) AS facilities_below_50
+FROM per GROUP BY field_name
+"""
+
+COMPLETENESS_BY_PATIENT_CLASS_SQL = f"""
+WITH {tagged_sql()}
+{" UNION ALL ".join(f"SELECT HospitalName, C_Patient_Class, '{f}' AS field_name, count(*) AS visits, CAST(count_if({filled(f)}) AS BIGINT) AS filled, {pct('count_if(' + filled(f) + ')', 'count(*)')} AS percent FROM clean GROUP BY HospitalName, C_Patient_Class" for f in _ALL_TIER_FIELDS)}
+"""
+
+FACILITY_TIER_SCORES_SQL = f"""
+WITH {tagged_sql()},
+per AS (
+  {" UNION ALL ".join(f"SELECT HospitalName, {t} AS tier, count(*) AS visits, count_if({filled(f)}) AS filled FROM clean GROUP BY HospitalName" for t in sorted(DEFAULT_TIERS) for f in DEFAULT_TIERS[t])}),
+scores AS (
+  SELECT HospitalName, tier, {pct('sum(filled)', 'sum(visits)')} AS score FROM per GROUP BY ALL)
+SELECT HospitalName, tier, score, CAST(rank() OVER (PARTITION BY tier ORDER BY score DESC) AS INTEGER) AS rank
+FROM scores
+"""

@@ -28,6 +28,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.expressions import parse_visit_time
+from visitlens.functions.sql_fragments import KEY as _SQL_KEY
+from visitlens.functions.sql_fragments import tagged_sql as _tagged_sql
+from visitlens.functions.sql_fragments import visit_time as _sql_time
 from visitlens.operators.lookup import broadcast_if_small
 from visitlens.profile import DEFAULT_PROFILE, Profile
 
@@ -221,3 +224,56 @@ def select_facilities(
     if not names:
         return visits.filter(F.lit(False))
     return visits.filter(F.col(profile.facility).isin(list(names)))
+
+
+# Reference statements (DuckDB) of what the dedup queries return.
+
+CLEAN_VISITS_SQL = f"WITH {_tagged_sql()} SELECT row_id FROM clean_ids"
+RESOLVE_DUPLICATES_SQL = f"WITH {_tagged_sql()} SELECT row_id FROM survivors"
+DUPLICATE_ROWS_SQL = f"WITH {_tagged_sql()} SELECT row_id, key_count FROM t WHERE key_count >= 2"
+UNIQUE_ROWS_SQL = f"WITH {_tagged_sql()} SELECT row_id FROM t WHERE key_count = 1"
+DUPLICATE_AUDIT_SQL = (
+    f"WITH {_tagged_sql()} SELECT row_id, HospitalName, C_Unique_Patient_ID, "
+    "C_Visit_Date_Time, Visit_ID, C_Patient_Class, DischargeDiagnosis FROM t WHERE key_count >= 2"
+)
+KEEP_LATEST_WITH_TIES_SQL = f"""
+SELECT row_id FROM (
+  SELECT row_id, vt, max(vt) OVER (PARTITION BY {_SQL_KEY}, HospitalName) AS mx
+  FROM (SELECT *, {_sql_time()} AS vt FROM visit_extract)) WHERE vt = mx
+"""
+KEEP_LATEST_ONE_SQL = f"""
+SELECT row_id FROM (
+  SELECT row_id, vt, row_number() OVER (
+    PARTITION BY {_SQL_KEY}, HospitalName ORDER BY vt DESC NULLS LAST, row_id DESC) AS rn
+  FROM (SELECT *, {_sql_time()} AS vt FROM visit_extract)) WHERE rn = 1 AND vt IS NOT NULL
+"""
+KEEP_NONEMPTY_DIAGNOSIS_SQL = "SELECT row_id FROM visit_extract WHERE DischargeDiagnosis <> ''"
+SELECT_LISTED_FACILITIES_SQL = (
+    "SELECT row_id FROM visit_extract WHERE HospitalName IN (SELECT HospitalName FROM facility_policies)"
+)
+PARSE_VISIT_TIME_SQL = f"""
+SELECT row_id, C_Visit_Date_Time, {_sql_time()} AS visit_time, {_sql_time()} IS NOT NULL AS valid
+FROM visit_extract
+"""
+TAGGED_VISITS_SQL = f"""
+WITH {_tagged_sql()},
+latest AS (SELECT {_SQL_KEY}, HospitalName, max(vt) AS mx,
+             arg_max(row_id, (vt, row_id)) FILTER (WHERE vt IS NOT NULL) AS top
+           FROM t GROUP BY ALL)
+SELECT t.row_id, t.HospitalName, t.key_count, fp.rule_group, fp.policy,
+  t.row_id IN (SELECT row_id FROM clean_ids) AS keep,
+  CASE WHEN t.key_count = 1 THEN 'unique'
+       WHEN fp.policy IS NULL THEN 'unlisted'
+       WHEN fp.policy = 'keep_all' THEN 'keep_all'
+       WHEN fp.policy = 'nonempty' THEN
+         CASE WHEN t.DischargeDiagnosis <> '' THEN 'nonempty' ELSE 'empty_diagnosis' END
+       WHEN t.vt IS NULL THEN 'bad_time'
+       WHEN fp.policy = 'latest_with_ties' THEN CASE WHEN t.vt = l.mx THEN 'latest' ELSE 'older' END
+       WHEN t.row_id = l.top THEN 'latest'
+       WHEN t.vt = l.mx THEN 'tie_lost' ELSE 'older' END AS reason
+FROM t LEFT JOIN facility_policies fp ON t.HospitalName = fp.HospitalName
+JOIN latest l ON t.C_Unique_Patient_ID IS NOT DISTINCT FROM l.C_Unique_Patient_ID
+  AND t.Visit_ID IS NOT DISTINCT FROM l.Visit_ID
+  AND t.C_Patient_Class IS NOT DISTINCT FROM l.C_Patient_Class
+  AND t.HospitalName IS NOT DISTINCT FROM l.HospitalName
+"""

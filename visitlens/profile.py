@@ -42,6 +42,39 @@ SOURCE_FIELDS: tuple[str, ...] = (
     "Diagnosis_Date_Time",
 )
 
+# The three priority tiers of the completeness reports, fields in report
+# order. Age and C_Patient_County are in tiers 1 and 2. The store's
+# report_fields table carries the same layout and is what the jobs read.
+DEFAULT_TIERS: dict[int, tuple[str, ...]] = {
+    1: (
+        "Admit_Date_Time", "ChiefComplaintOrig", "DischargeDiagnosis", "Age",
+        "C_Patient_Class", "Facility_Type_Code", "C_Patient_County",
+        "C_FacType_Patient_Class", "Visit_ID", "C_Unique_Patient_ID", "Patient_Zip",
+        "C_Death", "Treating_Facility_ID", "Sending_Facility_ID", "Trigger_Event",
+    ),
+    2: (
+        "DischargeDisposition", "Race_flat", "c_race", "Ethnicity_flat", "c_ethnicity",
+        "Age", "C_Patient_Age", "C_Patient_Age_Units", "Birth_Date_Time", "MedRecNo",
+        "C_Patient_County", "Patient_City", "Patient_State", "Patient_Country",
+        "Discharge_Date_Time", "Recorded_Date_Time", "Diagnosis_Type", "Admit_Reason_Code",
+    ),
+    3: (
+        "Height", "Height_Units", "Weight", "Weight_Units", "Body_Mass_Index",
+        "Smoking_Status_Code", "DeathIndicator", "Death_Date_Time",
+        "Pregnancy_Status_Code", "Travel_History", "Initial_Acuity_Code",
+        "Initial_Acuity_Combo", "TriageNotesOrig", "Systolic_Blood_Pressure",
+        "Systolic_Blood_Pressure_Units", "Diastolic_Blood_Pressure",
+        "Diastolic_Blood_Pressure_Units", "Systolic_Diastolic_Blood_Pressure",
+        "Systolic_Diastolic_Blood_Pressure_Units", "Initial_Pulse_Oximetry",
+        "Initial_Temp", "Admit_Source", "Admission_Type", "Onset_Date",
+        "ClinicalImpression", "Hospital_Unit_Code", "Hospital_Unit_Description",
+        "Problem_List_Code", "Problem_List_Combo", "Medication_List",
+        "Medication_Code", "Medication_Combo", "Procedure_Code", "Procedure_Combo",
+        "Insurance_Coverage", "Insurance_Company_ID", "Procedure_Date_Time",
+        "Diagnosis_Date_Time",
+    ),
+}
+
 # Duplicate policies a facility can have.
 POLICIES: tuple[str, ...] = ("latest_with_ties", "latest_one", "nonempty", "keep_all")
 
