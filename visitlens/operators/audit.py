@@ -478,7 +478,7 @@ INVALID_VISIT_TIMES_SQL = f"""
 WITH {tagged_sql()}
 SELECT HospitalName, count(*) AS rows, count_if(vt IS NULL) AS invalid_rows,
   count_if(vt IS NULL AND key_count >= 2) AS invalid_duplicated,
-  arg_min(C_Visit_Date_Time, row_id) FILTER (WHERE vt IS NULL) AS example
+  first(C_Visit_Date_Time ORDER BY row_id) FILTER (WHERE vt IS NULL) AS example
 FROM t GROUP BY ALL HAVING count_if(vt IS NULL) > 0
 """
 UNLISTED_FACILITY_LOSSES_SQL = f"""
