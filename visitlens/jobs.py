@@ -370,3 +370,150 @@ def facility_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 
 DEFAULT_AS_OF = date(2026, 5, 31)
+
+
+def _scratch(spark: SparkSession, job: str, root: str) -> str:
+    import hashlib
+
+    from visitlens.session import scratch_path
+
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return scratch_path(spark, f"{job}-{tag}")
+
+
+# Periods
+
+
+def trailing_window(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, days: int = 30,
+                    facilities: Sequence[str] | None = None) -> DataFrame:
+    """Rows whose valid visit date lies in the trailing window."""
+    from visitlens.operators import periods
+
+    return periods.trailing_window(_store(spark, root).visits, as_of, days, facilities).select(P.row_id)
+
+
+def trailing_window_completeness(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF,
+                                 days: int = 30) -> DataFrame:
+    """Tier-1 completeness over the trailing window, deduplicated in the window."""
+    from visitlens.operators import periods
+
+    s = _store(spark, root)
+    window = periods.trailing_window(s.visits, as_of, days)
+    return completeness.tier_report(dedup.clean_visits(window, s.policies), tier_fields(s.report_fields, 1))
+
+
+def completeness_window_change(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Per facility and field: latest 30 days against the 30 days before."""
+    from visitlens.operators import periods
+
+    s = _store(spark, root)
+    return periods.completeness_window_change(s.visits, s.policies, tier_fields(s.report_fields), as_of)
+
+
+# History and order
+
+
+def visit_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every received version of each visit per facility with its period."""
+    from visitlens.operators import history
+
+    return history.visit_version_history(_store(spark, root).visits)
+
+
+def upsert_current_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the extract into a stored current-visits table; its row ids."""
+    from visitlens.plans import upsert
+
+    s = _store(spark, root)
+    return upsert.upsert(spark, s.visits, _scratch(spark, "current_visits", root)).select(P.row_id)
+
+
+def ordered_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Visit rows in extract order with their position."""
+    from visitlens.operators import history
+
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    return history.ordered_extract(_store(spark, root).visits, partitions)
+
+
+def transfer_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Facility paths of visits seen at several facilities, with counts."""
+    from visitlens.operators import history
+
+    return history.transfer_paths(_store(spark, root).visits)
+
+
+# Batches and landed files
+
+
+def batch_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch batch: claimed rows against stored and landed rows."""
+    from visitlens.operators import batches
+
+    s = _store(spark, root)
+    return batches.batch_row_reconciliation(s.batches, s.visits, s.files)
+
+
+def reloaded_batch_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per re-sent batch: rows that copy rows of earlier batches."""
+    from visitlens.operators import batches
+
+    s = _store(spark, root)
+    return batches.reloaded_batch_overlap(s.batches, s.visits, P.source_fields)
+
+
+def ingest_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Well-formed records of the landed files as field maps."""
+    from visitlens.sources import landed
+
+    return landed.landed_records(_store(spark, root).files)
+
+
+def rejected_landed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed records of the landed files, with the problem."""
+    from visitlens.sources import landed
+
+    return landed.rejected_records(_store(spark, root).files)
+
+
+def validate_extract_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: required header fields missing, and extra ones."""
+    from visitlens.sources import landed
+
+    s = _store(spark, root)
+    required = [*tier_fields(s.report_fields), P.facility, P.visit_time]
+    return landed.header_check(s.files, required)
+
+
+def incremental_batch_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load landed batches exactly once into a visit store; per-batch report."""
+    from visitlens.plans import incremental
+
+    return incremental.load_landed_batches(spark, _store(spark, root), _scratch(spark, "visit_store", root))
+
+
+def snapshot_load_or_build(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot of stored and landed visits, built once and reused."""
+    from visitlens.plans import snapshot
+
+    s = _store(spark, root)
+    snap, _ = snapshot.load_or_build(spark, s, _scratch(spark, "snapshot", root))
+    return snapshot.as_field_map(snap)
+
+
+def export_clean_visits_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write clean visits as CSV and return the read-back records."""
+    from visitlens.plans import export
+
+    s = _store(spark, root)
+    clean = _clean(s)
+    path = export.export_csv(spark, clean, _scratch(spark, "clean_visits_csv", root))
+    return export.read_back(spark, clean, path)
+
+
+def quality_run(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, days: int = 30,
+                refresh: bool = False) -> DataFrame:
+    """The whole batch job; one row per written output with its row count."""
+    from visitlens.plans import quality_run as run
+
+    return run.quality_run(spark, _store(spark, root), _scratch(spark, "quality_run", root), as_of, days, refresh)
