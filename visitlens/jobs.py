@@ -517,3 +517,113 @@ def quality_run(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, day
     from visitlens.plans import quality_run as run
 
     return run.quality_run(spark, _store(spark, root), _scratch(spark, "quality_run", root), as_of, days, refresh)
+
+
+# Streaming monitors
+
+
+def _monitor(spark: SparkSession, root: str, name: str, merge) -> DataFrame | None:
+    from visitlens.streaming import state as st
+
+    base = _scratch(spark, name, root)
+    table = st.CommittedState(spark, f"{base}/state")
+    st.run_to_end(st.visit_stream(spark, root), table, merge, f"{base}/checkpoint")
+    return table.current()
+
+
+def stream_drop_exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the extract and pass each record once, dropping recent copies."""
+    from visitlens.streaming import monitors
+
+    cur = _monitor(spark, root, "stream_copies", monitors.merge_copies(P.source_fields))
+    if cur is None:
+        return _store(spark, root).visits.filter(F.lit(False)).select(P.row_id)
+    return monitors.passed_rows(cur).select(P.row_id)
+
+
+def stream_hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per facility and receive hour: rows and tier-1 completeness."""
+    from visitlens.streaming import monitors
+
+    tier1 = tier_fields(_store(spark, root).report_fields, 1)
+    cur = _monitor(spark, root, "stream_hourly", monitors.merge_hourly(tier1))
+    return monitors.hourly_report(cur, len(tier1))
+
+
+def stream_feed_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per facility: periods of continuous sending split at six-hour gaps."""
+    from visitlens.streaming import monitors
+
+    cur = _monitor(spark, root, "stream_sessions", monitors.merge_sessions())
+    return monitors.session_report(cur)
+
+
+def stream_new_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Per visit key seen twice or more: when it became duplicated."""
+    from visitlens.streaming import monitors
+
+    cur = _monitor(spark, root, "stream_dup_keys", monitors.merge_first_two())
+    return monitors.duplicate_key_report(cur)
+
+
+# Graphs
+
+
+def facility_transfer_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Facility pairs sharing visit keys, with the shared key count."""
+    from visitlens.operators import graph
+
+    return graph.facility_transfer_graph(_store(spark, root).visits)
+
+
+def transfer_network_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Facilities connected by at least five shared keys, grouped."""
+    from visitlens.operators import graph
+
+    return graph.transfer_network_groups(_store(spark, root).visits)
+
+
+def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Per visit row: its person cluster through shared ids and record numbers."""
+    from visitlens.operators import graph
+
+    return graph.patient_identity_clusters(_store(spark, root).visits)
+
+
+# Approximate summaries and sampling
+
+
+def approx_distinct_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Per facility: clean visits and approximately distinct patients."""
+    from visitlens.operators import approx
+
+    return approx.approx_distinct_patients(_clean(_store(spark, root)))
+
+
+def approx_field_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Per reported field: filled values and approximately distinct values."""
+    from visitlens.operators import approx
+
+    s = _store(spark, root)
+    return approx.approx_field_cardinality(s.visits, tier_fields(s.report_fields))
+
+
+def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per facility: approximate median, p90 and p99 of arrival lag."""
+    from visitlens.operators import approx
+
+    return approx.approx_lag_quantiles(_store(spark, root).visits)
+
+
+def approx_top_chief_complaints(spark: SparkSession, root: str) -> DataFrame:
+    """Per facility: the twenty most frequent normalised chief complaints."""
+    from visitlens.operators import approx
+
+    return approx.top_chief_complaints(_clean(_store(spark, root)), 20)
+
+
+def review_sample(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    """About one percent of clean visits per facility, at least five."""
+    from visitlens.operators import approx
+
+    return approx.review_sample(_clean(_store(spark, root)), seed).select(P.row_id, P.facility)
