@@ -124,9 +124,11 @@ def tag_visits(
         )
     )
     stats = group_stats(visits, p).join(pol, on=_FAC, how="left").drop("_n")
-    rows = _join_on_keys(visits, stats, p, with_facility=True)
+    rows = _join_on_keys(visits, stats, p, with_facility=True).withColumn(
+        "_vt", parse_visit_time(p.visit_time)
+    )
 
-    ts = parse_visit_time(p.visit_time)
+    ts = F.col("_vt")
     pol_c = F.col("policy")
     diag = F.col(p.diagnosis)
     reason = (
@@ -155,7 +157,7 @@ def tag_visits(
     return (
         rows.withColumn("reason", reason)
         .withColumn("keep", F.col("reason").isin(*KEPT_REASONS))
-        .drop("_latest", "_latest_row")
+        .drop("_latest", "_latest_row", "_vt")
     )
 
 
