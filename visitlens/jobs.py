@@ -627,3 +627,11 @@ def review_sample(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     from visitlens.operators import approx
 
     return approx.review_sample(_clean(_store(spark, root)), seed).select(P.row_id, P.facility)
+
+
+def feed_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Facility-days far from the facility's weekday volume or completeness."""
+    from visitlens.operators import anomaly
+
+    s = _store(spark, root)
+    return anomaly.feed_anomaly_alerts(s.visits, tier_fields(s.report_fields, 1))
