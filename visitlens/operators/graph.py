@@ -129,3 +129,18 @@ def patient_identity_clusters(visits: DataFrame, profile: Profile = DEFAULT_PROF
     out = labelled.select(p.row_id, cluster.alias("cluster_id"))
     sizes = out.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_rows"))
     return out.join(sizes, "cluster_id").select(p.row_id, "cluster_id", "cluster_rows")
+
+
+# Reference statement (DuckDB) of the facility transfer graph.
+
+FACILITY_TRANSFER_GRAPH_SQL = """
+WITH kf AS (SELECT DISTINCT C_Unique_Patient_ID, Visit_ID, C_Patient_Class, HospitalName
+            FROM visit_extract WHERE HospitalName IS NOT NULL)
+SELECT a.HospitalName AS facility_a, b.HospitalName AS facility_b, count(*) AS shared_keys
+FROM kf a JOIN kf b
+  ON a.C_Unique_Patient_ID IS NOT DISTINCT FROM b.C_Unique_Patient_ID
+ AND a.Visit_ID IS NOT DISTINCT FROM b.Visit_ID
+ AND a.C_Patient_Class IS NOT DISTINCT FROM b.C_Patient_Class
+ AND a.HospitalName < b.HospitalName
+GROUP BY ALL
+"""

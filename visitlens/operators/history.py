@@ -86,7 +86,9 @@ def ordered_extract(visits: DataFrame, partitions: int = 8, profile: Profile = D
     p = profile
     cols = [*p.extract_order, p.row_id]
     order = [F.col(c).asc_nulls_first() for c in cols]
-    return ordered_positions(visits.select(*cols), order, partitions).select("position", *cols)
+    return ordered_positions(visits.select(*cols), order, partitions).select(
+        "position", p.row_id, *p.extract_order
+    )
 
 
 def transfer_paths(visits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -120,3 +122,25 @@ def transfer_paths(visits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Dat
         .groupBy("path", "hops")
         .agg(F.count(F.lit(1)).alias("key_count"))
     )
+
+
+# Reference statements (DuckDB) of what the history queries return.
+
+VISIT_VERSION_HISTORY_SQL = """
+SELECT row_id, C_Unique_Patient_ID, Visit_ID, C_Patient_Class, HospitalName,
+  CAST(row_number() OVER w AS INTEGER) AS version, received_at AS valid_from,
+  lead(received_at) OVER w AS valid_to, lead(received_at) OVER w IS NULL AS is_current
+FROM visit_extract
+WINDOW w AS (PARTITION BY C_Unique_Patient_ID, Visit_ID, C_Patient_Class, HospitalName ORDER BY received_at, row_id)
+"""
+UPSERT_CURRENT_VISITS_SQL = """
+SELECT row_id FROM (
+  SELECT row_id, row_number() OVER (PARTITION BY C_Unique_Patient_ID, Visit_ID, C_Patient_Class, HospitalName
+                                    ORDER BY received_at DESC, row_id DESC) AS rn FROM visit_extract) WHERE rn = 1
+"""
+ORDERED_EXTRACT_SQL = """
+SELECT row_number() OVER (ORDER BY HospitalName NULLS FIRST, C_Processed_Facility_ID NULLS FIRST,
+                          C_Visit_Date_Time NULLS FIRST, row_id) AS position,
+  row_id, HospitalName, C_Processed_Facility_ID, C_Visit_Date_Time
+FROM visit_extract
+"""

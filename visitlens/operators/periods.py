@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions.expressions import parse_visit_time, percent
+from visitlens.functions.sql_fragments import visit_time as _sql_time
 from visitlens.operators import dedup
 from visitlens.operators.completeness import VISITS, _long, filled_counts
 from visitlens.profile import DEFAULT_PROFILE, Profile
@@ -77,3 +78,11 @@ def completeness_window_change(
         change.alias("change"), (change <= -drop_points).alias("dropped"),
     )
 
+
+
+# Reference statement (DuckDB) of the default trailing window.
+
+TRAILING_WINDOW_SQL = f"""
+SELECT row_id FROM visit_extract
+WHERE CAST({_sql_time()} AS DATE) BETWEEN DATE '2026-05-01' AND DATE '2026-05-31'
+"""

@@ -170,3 +170,15 @@ def merge_copies(fields: Sequence[str], profile: Profile = DEFAULT_PROFILE, days
 
 def passed_rows(state: DataFrame) -> DataFrame:
     return state.filter("_passed").drop("_fp", "_us", "_passed")
+
+
+# Reference statements (DuckDB) of the monitors' final results.
+
+NEW_DUPLICATE_KEYS_SQL = """
+SELECT C_Unique_Patient_ID, Visit_ID, C_Patient_Class, min(received_at) AS first_received,
+  max(received_at) FILTER (WHERE rn = 2) AS duplicated_at,
+  CAST(max(received_at) FILTER (WHERE rn = 2) AS DATE) AS duplicated_day
+FROM (SELECT *, row_number() OVER (PARTITION BY C_Unique_Patient_ID, Visit_ID, C_Patient_Class
+                                   ORDER BY received_at, row_id) AS rn FROM visit_extract)
+GROUP BY ALL HAVING count(*) >= 2
+"""
