@@ -38,6 +38,5 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    ) else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return data_dir("odd")
