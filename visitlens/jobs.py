@@ -375,10 +375,10 @@ DEFAULT_AS_OF = date(2026, 5, 31)
 def _scratch(spark: SparkSession, job: str, root: str) -> str:
     import hashlib
 
-    from visitlens.session import scratch_path
+    from visitlens.session import state_path
 
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return scratch_path(spark, f"{job}-{tag}")
+    return state_path(spark, f"{job}-{tag}")
 
 
 # Periods

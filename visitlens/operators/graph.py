@@ -1,11 +1,11 @@
 """Links between facilities and between visit rows, and their components.
 
-Connected components use min-label propagation with pointer jumping over an
-edge table: each round every node takes the smallest label among itself and
-its neighbours, then the label of its label. Rounds are O(log n) on paths,
-every step is a join or a partial aggregate, and the labels are
-checkpointed to the shared checkpoint folder each round so the lineage stays
-short and a lost executor recomputes one round, not the whole chain.
+Connected components alternate two kinds of star: every node first hands its
+smallest neighbour to its larger neighbours, then to its smaller ones. Long
+chains so fold up in a number of rounds that grows with the square of the
+logarithm of their length. Each round is two aggregates and two joins over the
+edges, stored in the shared checkpoint folder, so that a lost executor costs
+one round.
 """
 
 from __future__ import annotations
@@ -16,48 +16,38 @@ from pyspark.sql import functions as F
 from visitlens.functions.expressions import is_blank
 from visitlens.operators import dedup
 from visitlens.profile import DEFAULT_PROFILE, Profile
-from visitlens.session import checkpoint_dir
+from visitlens.session import shared_folder
 
-MAX_ROUNDS = 64
+def _stars(edges: DataFrame) -> DataFrame:
+    """One round: edges (a, b) with a > b move closer to stars around the smallest nodes."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+    large = both.filter("b > a").join(least, "a").filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    least = large.groupBy("a").agg(F.min("b").alias("m"))
+    small = large.join(least, "a").filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return small.unionByName(least.withColumnRenamed("m", "b")).distinct()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """node and component (the smallest node id in its component).
 
-    Node ids may be numbers or strings; they only need an order.
+    Node ids may be numbers or strings; they only need an order. An edge from
+    a node to itself adds the node without linking it.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL")
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
-    for _ in range(MAX_ROUNDS):
-        # Smallest label among neighbours.
-        hop = (
-            both.join(labels.withColumnRenamed("node", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("label").alias("nl"))
-            .withColumnRenamed("a", "node")
-        )
-        merged = labels.join(hop, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        # Pointer jumping: take the label of the label.
-        jump = merged.join(
-            merged.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jump = jump.checkpoint()
-        changed = jump.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jump
-        if changed == 0:
+    shared_folder(edges.sparkSession)
+    given = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL").checkpoint()
+    nodes = given.select(F.col("a").alias("node")).union(given.select("b")).distinct()
+    links = given.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    seen = None
+    while True:
+        links = _stars(links).checkpoint()
+        # Equal counts and hash sums: the round has changed no edge.
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == seen:
             break
-    else:
-        raise RuntimeError(f"connected components did not settle in {MAX_ROUNDS} rounds")
-    return labels.withColumnRenamed("label", "component")
+        seen = now
+    heads = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return nodes.join(heads, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def facility_transfer_graph(visits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

@@ -31,29 +31,25 @@ def local_session(app: str = "visitlens", cores: int = 8, shuffle_partitions: in
     )
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for checkpoints and stored state, as configured.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only a local session
-    without that setting gets a fresh temporary folder of its own.
+    The cluster names it in ``spark.checkpoint.dir``. It stays the same from
+    one application to the next, so stored state is found again. Only a local
+    session without that setting gets a fresh temporary folder of its own.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf = spark.conf.get(CHECKPOINT_CONF, None)
-    if not conf:
+    folder = spark.conf.get(CHECKPOINT_CONF, None)
+    if not folder:
         if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder shared by all executors"
-            )
-        conf = tempfile.mkdtemp(prefix="visitlens-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, conf)
-    sc.setCheckpointDir(conf)
-    return sc.getCheckpointDir() or conf
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path under the shared checkpoint folder for an intermediate table."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}"
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+        folder = tempfile.mkdtemp(prefix="visitlens-")
+        spark.conf.set(CHECKPOINT_CONF, folder)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder
+
+
+def state_path(spark: SparkSession, name: str) -> str:
+    """Where a job keeps the state called ``name`` between applications."""
+    return f"{shared_folder(spark).rstrip('/')}/{name}"
