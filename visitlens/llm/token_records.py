@@ -17,10 +17,10 @@ of tasks that succeed are committed, so a retried task leaves no double record.
 
 from __future__ import annotations
 
-import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 from uuid import uuid4
 
 import numpy as np
@@ -36,9 +36,8 @@ HEADER = struct.Struct("<QI")
 CHECK = struct.Struct("<I")
 MASK_DELTA = 0xA282EAD8
 INDEX_SCHEMA = "doc_id long, part int, file string, offset long, length long, first_token long, n_tokens long"
-#: Distinct words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
-WIDE_GAP = re.compile(r"\s\s|^\s|\s\Z")
+#: Distinct pieces of text whose ids a worker remembers.
+REMEMBERED_PIECES = 150_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -64,13 +63,24 @@ def unframe(record: bytes) -> bytes:
     return payload
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, remembering words.
+def single_gaps(text: str) -> bool:
+    """Whether all white space in a text is single spaces and line breaks between other characters."""
+    return (
+        text.replace("\n", "").isprintable()
+        and not any(gap in text for gap in ("  ", "\n ", " \n", "\n\n"))
+        and not text.startswith((" ", "\n"))
+        and not text.endswith((" ", "\n"))
+    )
+
+
+class PieceEncoder:
+    """Encodes texts with a byte-level BPE tokenizer, each distinct piece once.
 
-    Byte-level BPE never merges across a single space between two words: the
-    space opens the second word. So a text without wider gaps is encoded word
-    by word, and each distinct word goes through the tokenizer only once.
-    Texts with wider gaps go through it whole.
+    Byte-level BPE never merges across a single gap between words: a space
+    opens the next piece, a line break stands alone. Nor does it merge a word
+    with the full stop or comma after it. So texts are cut at their gaps, and
+    only words not yet known go through the tokenizer. Texts with wider gaps go
+    through it whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -79,35 +89,60 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.by_words = type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel"
+        self.by_pieces = type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel"
+        self.marks = dict(zip(",.", self._ids([",", "."])))
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
 
-    def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        if not self.by_words or WIDE_GAP.search(text):
-            return self._ids([text])[0]
-        first, *rest = text.split(" ")
-        known = self.known
-        try:
-            tail = b"".join([known[word] for word in rest])
-        except KeyError:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            new = list({word for word in rest if word not in known})
-            known.update(zip(new, self._ids([" " + word for word in new])))
-            tail = b"".join([known[word] for word in rest])
-        return self._ids([first])[0] + tail
+    def pieces(self, text: str) -> list[str]:
+        if not self.by_pieces or not single_gaps(text):
+            return [text]
+        return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of every text; memory grows with the texts given at once."""
+        known, marks = self.known, self.marks if self.by_pieces else {}
+        cut = [self.pieces(text) for text in texts]
+        new = set().union(*cut).difference(known)
+        marked = {p for p in new if p[-1:] in marks and p[-2:-1].isalnum()}
+        stems = list({p[:-1] for p in marked}.union(new - marked).difference(known))
+        known.update(zip(stems, self._ids(stems)))
+        for piece in marked:
+            known[piece] = known[piece[:-1]] + marks[piece[-1]]
+        found = [b"".join([known[piece] for piece in pieces]) for pieces in cut]
+        if len(known) > REMEMBERED_PIECES:
+            # The pieces met first are the frequent ones; they stay.
+            for piece in marked.union(stems):
+                del known[piece]
+        return found
+
+
+@cache
+def encoder(tokenizer_file: str) -> PieceEncoder:
+    """One encoder for all tasks of a worker."""
+    return PieceEncoder(tokenizer_file)
+
+
+def _groups(texts: list[str]) -> Iterator[list[str]]:
+    """Runs of texts with about a million characters, one text at least."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= 1 << 20:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 def _writer(folder: str, tokenizer_file: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
-        end = np.array([end_id], encoder.dtype).tobytes()
+        encode = encoder(tokenizer_file)
+        end = np.array([end_id], encode.dtype).tobytes()
         part = TaskContext.get().partitionId()
         store, base = fs.FileSystem.from_uri(folder)
         name = f"part-{part:06d}-{uuid4().hex}.records"
@@ -116,14 +151,14 @@ def _writer(folder: str, tokenizer_file: str, end_id: int):
         with store.open_output_stream(f"{base}/{name}") as out:
             for batch in batches:
                 offsets, lengths, firsts, counts = [], [], [], []
-                for text in batch.column("text").to_pylist():
-                    payload = encoder.encode(text) + end
+                for ids in (ids for group in _groups(batch.column("text").to_pylist()) for ids in encode.encode(group)):
+                    payload = ids + end
                     record = frame(payload)
                     out.write(record)
                     offsets.append(offset)
                     lengths.append(len(record))
                     firsts.append(tokens)
-                    counts.append(len(payload) // encoder.dtype.itemsize)
+                    counts.append(len(payload) // encode.dtype.itemsize)
                     offset += len(record)
                     tokens += counts[-1]
                 n = len(offsets)
