@@ -60,20 +60,22 @@ def _filled(nodes: DataFrame, parent: Sequence[str]) -> DataFrame:
 
 
 def leaf_budgets(
-    leaves: DataFrame, tree: Sequence[str], weights: Mapping[str, Mapping[str, float]], total: Column, epochs: int
+    leaves: DataFrame, tree: Sequence[str], weights: Mapping[str, Mapping[str, float]], share: float, epochs: int
 ) -> DataFrame:
-    """``budget`` in tokens for every leaf.
+    """``budget`` in tokens for every leaf, when the root gets ``share`` of all tokens.
 
-    ``leaves`` has the columns of ``tree`` and ``tokens``; ``total`` is the
-    root's budget as an expression over the table's single totals row.
+    ``leaves`` has the columns of ``tree`` and ``tokens``.
     """
-    root = leaves.agg(F.sum("tokens").alias("_all")).select(total.cast("double").alias("budget"))
-    parents: DataFrame = root
-    for depth in range(1, len(tree) + 1):
-        above, level = list(tree[: depth - 1]), tree[depth - 1]
+    parents = None
+    for depth, level in enumerate(tree, start=1):
+        above = list(tree[: depth - 1])
         nodes = leaves.groupBy(*tree[:depth]).agg((F.sum("tokens") * epochs).cast("double").alias("capacity"))
         nodes = nodes.withColumn("weight", _weight(F.col(level), weights.get(level, {}))).withColumn("name", F.col(level))
-        nodes = nodes.join(parents, above) if above else nodes.crossJoin(F.broadcast(parents))
+        if parents is None:
+            every = F.sum("capacity").over(Window.partitionBy(F.lit(0))) / epochs
+            nodes = nodes.withColumn("budget", F.least(every * share, every * epochs))
+        else:
+            nodes = nodes.join(parents, above)
         parents = _filled(nodes, above).select(*tree[:depth], "budget")
     return parents
 
@@ -110,7 +112,7 @@ def mix_documents(
     sizes = stored(rows.select(*names, doc_id, "_row", "_tokens"), "mixing-sizes")
 
     leaves = sizes.groupBy(*names).agg(F.sum("_tokens").alias("tokens"))
-    budgets = leaf_budgets(leaves, names, by_level, F.col("_all") * share, epochs)
+    budgets = leaf_budgets(leaves, names, by_level, share, epochs)
     # Whole epochs come first, then the prefix of the next one.
     plan = budgets.join(leaves, names).withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     plan = plan.withColumn("_left", F.col("budget") - F.col("tokens") * F.col("_epoch")).filter("_left > 0")

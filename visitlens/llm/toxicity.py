@@ -31,8 +31,8 @@ OPENINGS = (4, 5, 6)
 #: Shares of words are small numbers; this brings them to the size of the thresholds.
 SCALE = 50.0
 REMEMBERED_WORDS = 500_000
-#: Sampled texts that must hold a column before it counts.
-LEAST_TEXTS = 3
+#: Standard errors by which a column's log ratio must differ from zero to count.
+LEAST_ERRORS = 2.5
 
 
 def word_columns(word: str) -> list[int]:
@@ -80,7 +80,8 @@ def informative_columns(columns: np.ndarray, rows: np.ndarray, toxic: np.ndarray
     counts = np.array([np.bincount(columns[toxic[rows] == side], minlength=COLUMNS) for side in (0, 1)])
     clean, marked = (counts + 0.5) / (n[:, None] + 1)
     ratio = np.log(marked / clean)
-    kept = np.flatnonzero((counts.sum(axis=0) >= LEAST_TEXTS) & (np.abs(ratio) > 1))
+    error = np.sqrt((1 / (counts + 0.5)).sum(axis=0))
+    kept = np.flatnonzero(np.abs(ratio) > LEAST_ERRORS * error)
     return kept, ratio[kept]
 
 
@@ -93,9 +94,9 @@ def train(features: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, step
     weights = np.zeros(COLUMNS, np.float32)
     if not len(toxic) or not 0 < toxic.sum() < len(toxic):
         return SeverityModel(weights, np.array([50.0 if not toxic.sum() else -50.0]))
-    columns = np.concatenate([np.asarray(c, np.int64) for c, _ in features])
-    values = np.concatenate([np.asarray(v, np.float64) for _, v in features])
-    rows = np.repeat(np.arange(len(features)), [len(c) for c, _ in features])
+    columns = np.concatenate([np.asarray(c, np.int32) for c, _ in features])
+    values = np.concatenate([np.asarray(v, np.float32) for _, v in features])
+    rows = np.repeat(np.arange(len(features), dtype=np.int32), [len(c) for c, _ in features])
     used, ratio = informative_columns(columns, rows, toxic)
     place = np.full(COLUMNS, -1)
     place[used] = np.arange(len(used))
@@ -127,7 +128,7 @@ def train(features: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, step
     return SeverityModel(weights, thresholds)
 
 
-def fit_severity(docs: DataFrame, labels: DataFrame, rows: int = 6000, key: str = "doc_id", text: str = "text") -> SeverityModel:
+def fit_severity(docs: DataFrame, labels: DataFrame, rows: int = 5000, key: str = "doc_id", text: str = "text") -> SeverityModel:
     """Fit on about ``rows`` labelled documents, chosen by a hash of their key.
 
     ``labels`` has ``key`` and ``toxic`` (0 or 1); null labels are left out, and
