@@ -135,12 +135,16 @@ def _halves(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.concatenate(texts), half, first
 
 
-def _half_sums(terms: np.ndarray, half: np.ndarray, count: int, table: np.ndarray) -> np.ndarray:
-    """Sum of the terms' rows of ``table`` in each half passage."""
-    out = np.zeros((count, table.shape[1]), np.float32)
-    if len(terms):
-        starts = np.flatnonzero(np.r_[True, half[1:] != half[:-1]])
-        out[half[starts]] = np.add.reduceat(table[terms], starts, axis=0)
+def _group_sums(table: np.ndarray, rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """For every group the sum of the columns of ``table`` named by its ``rows``; ``groups`` is sorted.
+
+    Vectors stand in columns, so that each dimension is one contiguous run.
+    """
+    out = np.zeros((len(table), count), np.float32)
+    if len(rows):
+        last = np.flatnonzero(np.r_[groups[1:] != groups[:-1], True])
+        upto = np.cumsum(table.take(rows, axis=1), axis=1)[:, last]
+        out[:, groups[last]] = np.diff(upto, axis=1, prepend=0)
     return out
 
 
@@ -179,7 +183,7 @@ def latent_space(encoded: DataFrame, benchmark: Benchmark, weights: np.ndarray,
     """
     size = benchmark.size
     test = np.random.default_rng(seed).standard_normal((size, min(size, RANK + OVERSAMPLING))).astype(np.float32)
-    weighted = test * weights[:, None]
+    weighted = np.ascontiguousarray((test * weights[:, None]).T)
     width = test.shape[1]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,10 +193,9 @@ def latent_space(encoded: DataFrame, benchmark: Benchmark, weights: np.ndarray,
             kept = weights[terms] > 0
             terms, half = terms[kept], half[kept]
             if len(terms):
-                sums = _half_sums(terms, half, int(first[-1]), weighted)
+                sums = _group_sums(weighted, terms, half, int(first[-1]))
                 order = terms.argsort(kind="stable")
-                starts = np.flatnonzero(np.r_[True, np.diff(terms[order].astype(np.int64)) > 0])
-                product[terms[order][starts]] += np.add.reduceat(sums[half[order]], starts, axis=0)
+                product += _group_sums(sums, half[order], terms[order], size).T
         used = np.flatnonzero(product.any(axis=1))
         rows = pa.array([product[t].tobytes() for t in used], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(used), rows], names=["term", "row"])
@@ -239,23 +242,23 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     encoded = stored(texts.mapInArrow(_encoder(items.vocabulary), "doc_id long, terms binary"), "passage-terms")
     weights = term_weights(encoded, items, dtype)
-    table = latent_space(encoded, items, weights, dtype) * weights[:, None]
-    wanted = np.array([table[item.terms].sum(axis=0) for item in items.items])
+    table = np.ascontiguousarray((latent_space(encoded, items, weights, dtype) * weights[:, None]).T)
+    wanted = np.array([table[:, item.terms].sum(axis=1) for item in items.items])
     wanted /= np.linalg.norm(wanted, axis=1, keepdims=True) + 1e-9
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _chunks(batches, dtype):
             terms, half, first = _halves(texts)
             kept = weights[terms] > 0
-            passages = _half_sums(terms[kept], half[kept], int(first[-1]), table)
+            passages = _group_sums(table, terms[kept], half[kept], int(first[-1]))
             # A half and the next one make a passage, unless a text ends between them.
-            inner = np.ones(len(passages), bool)
-            inner[first[1:][first[1:] > 0] - 1] = False
-            passages[inner] += passages[np.flatnonzero(inner) + 1]
-            passages /= np.linalg.norm(passages, axis=1, keepdims=True) + 1e-6
-            cosines = passages @ wanted.T
+            joined = np.ones(passages.shape[1], np.float32)
+            joined[first[1:][first[1:] > 0] - 1] = 0
+            passages[:, :-1] += passages[:, 1:] * joined[:-1]
+            passages /= np.linalg.norm(passages, axis=0) + 1e-6
+            cosines = wanted @ passages
             best: dict[tuple[int, int], tuple] = {}
-            at, item = np.nonzero(cosines >= LEAST_COSINE)
+            item, at = np.nonzero(cosines >= LEAST_COSINE)
             text = np.searchsorted(first, at, side="right") - 1
             for t, i, p in zip(text.tolist(), item.tolist(), at.tolist()):
                 if (t, i) in best and best[t, i][1] >= 0.999:
@@ -266,7 +269,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 answer = sought.answer_share(around)
                 common = sought.common_share(around) if answer >= LEAST_ANSWER else 0.0
                 if common >= LEAST_COMMON and common > best.get((t, i), (0, 0))[1]:
-                    best[t, i] = (float(cosines[p, i]), common, answer)
+                    best[t, i] = (float(cosines[i, p]), common, answer)
             rows = [(ids[t], items.items[i].item_id, *found) for (t, i), found in best.items()]
             if rows:
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
