@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitlens.llm.storage import stored
+
 WORDS = re.compile(r"\w+")
 COLUMNS = 1 << 18
 OPENINGS = (4, 5, 6)
@@ -74,34 +76,46 @@ class _WordScores(dict):
         return value
 
 
-def informative_columns(columns: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Columns that tell toxic texts from others, and the log ratio of their frequencies in both."""
-    n = np.array([len(toxic) - toxic.sum(), toxic.sum()])
-    counts = np.array([np.bincount(columns[toxic[rows] == side], minlength=COLUMNS) for side in (0, 1)])
-    clean, marked = (counts + 0.5) / (n[:, None] + 1)
-    ratio = np.log(marked / clean)
+def informative_columns(counts: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Columns that tell toxic texts from others, and the log ratio of their frequencies in both.
+
+    ``counts`` has the texts that hold each column, and ``texts`` all texts,
+    other ones first and toxic ones second.
+    """
+    other, toxic = (counts + 0.5) / (texts[:, None] + 1)
+    ratio = np.log(toxic / other)
     error = np.sqrt((1 / (counts + 0.5)).sum(axis=0))
     kept = np.flatnonzero(np.abs(ratio) > LEAST_ERRORS * error)
     return kept, ratio[kept]
 
 
-def train(features: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, steps: int = 400, decay: float = 1e-4) -> SeverityModel:
+def train(read: Callable[[], Iterator], steps: int = 400, decay: float = 1e-4) -> SeverityModel:
     """Fit by adaptive gradient steps on the likelihood of the grades.
 
-    Labels only say toxic or not. Toxic texts whose share of telling words is
-    above the toxic median get grade 2, the others grade 1.
+    ``read`` gives the sample anew on each call, as (toxic, columns, values) per
+    text, so that only informative columns are ever held together. Labels only
+    say toxic or not: toxic texts whose share of telling words is above the
+    toxic median get grade 2, the others grade 1.
     """
     weights = np.zeros(COLUMNS, np.float32)
-    if not len(toxic) or not 0 < toxic.sum() < len(toxic):
-        return SeverityModel(weights, np.array([50.0 if not toxic.sum() else -50.0]))
-    columns = np.concatenate([np.asarray(c, np.int32) for c, _ in features])
-    values = np.concatenate([np.asarray(v, np.float32) for _, v in features])
-    rows = np.repeat(np.arange(len(features), dtype=np.int32), [len(c) for c, _ in features])
-    used, ratio = informative_columns(columns, rows, toxic)
+    counts, texts = np.zeros((2, COLUMNS), np.int32), np.zeros(2, np.int64)
+    for label, held, _ in read():
+        texts[label] += 1
+        counts[label, held] += 1
+    if not texts.all():
+        return SeverityModel(weights, np.array([-50.0 if texts[1] else 50.0]))
+    used, ratio = informative_columns(counts, texts)
     place = np.full(COLUMNS, -1)
     place[used] = np.arange(len(used))
-    kept = place[columns] >= 0
-    columns, values, rows = place[columns[kept]], values[kept], rows[kept]
+    labels, columns, values = [], [], []
+    for label, held, shares in read():
+        at = place[np.array(held, np.int64)]
+        labels.append(label)
+        columns.append(at[at >= 0])
+        values.append(np.array(shares)[at >= 0])
+    toxic = np.array(labels)
+    rows = np.repeat(np.arange(len(toxic)), [len(c) for c in columns])
+    columns, values = np.concatenate(columns), np.concatenate(values)
     values = values * ratio[columns]
     telling = np.bincount(rows, values * (ratio[columns] > 0), len(toxic))
     grades = toxic + (toxic & (telling > np.median(telling[toxic == 1])))
@@ -143,8 +157,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, rows: int = 5000, key: str
         return pd.DataFrame([sparse_features(t or "") for t in texts], columns=["columns", "values"])
 
     texts = docs.select(key, text).join(chosen, key).groupBy(F.xxhash64(text).alias("_text")).agg(F.min(text).alias(text), F.max("toxic").alias("toxic"))
-    sample = texts.select("_text", "toxic", features(F.col(text)).alias("f")).select("_text", "toxic", "f.*").toPandas().sort_values("_text")
-    return train(list(zip(sample["columns"], sample["values"])), sample["toxic"].to_numpy(np.int64))
+    sample = texts.select("_text", "toxic", features(F.col(text)).alias("f")).select("_text", "toxic", "f.*").orderBy("_text")
+    return train(stored(sample.drop("_text"), "toxicity-sample").toLocalIterator)
 
 
 def grade_severity(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
