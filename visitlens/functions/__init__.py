@@ -5,7 +5,6 @@ from visitlens.functions.expressions import (
     fingerprint,
     is_blank,
     is_filled,
-    null_safe_key_equal,
     parse_visit_time,
     percent,
     presence_flag,
@@ -19,7 +18,6 @@ __all__ = [
     "fingerprint",
     "is_blank",
     "is_filled",
-    "null_safe_key_equal",
     "parse_visit_time",
     "percent",
     "presence_flag",

@@ -16,10 +16,10 @@ from visitlens.profile import PLACEHOLDERS
 # year-month-day hour:minute:second.fraction, 4-digit year, 1-2 digits for the
 # other parts, a 1-6 digit fraction and nothing around it.
 VISIT_TIME_PATTERN = (
-    r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\.(\d{1,6})$"
+    r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\.(\d{1,6})\z"
 )
 # A date alone, as some date fields carry it.
-DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -103,7 +103,7 @@ def percent(num: str | Column, den: str | Column, scale: int = 2) -> Column:
 
 def strip_code_list(c: str | Column) -> Column:
     """Remove every leading and trailing ';' of a code list."""
-    return F.regexp_replace(_col(c), r"^;+|;+$", "")
+    return F.btrim(_col(c), F.lit(";"))
 
 
 def code_pieces(c: str | Column) -> Column:
@@ -127,12 +127,3 @@ def fingerprint(cols: Iterable[str]) -> Column:
     NULLs and quotes cannot make two different records look alike.
     """
     return F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in cols])), 256)
-
-
-def null_safe_key_equal(left: str, right: str, cols: Iterable[str]) -> Column:
-    """Join condition on several columns where NULL equals NULL."""
-    cond = None
-    for c in cols:
-        e = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-        cond = e if cond is None else cond & e
-    return cond

@@ -97,7 +97,7 @@ def select_facilities(spark: SparkSession, root: str, names: Sequence[str] | Non
     if names is not None:
         return dedup.select_facilities(s.visits, names).select(P.row_id)
     listed = s.policies.select(P.facility)
-    return s.visits.join(F.broadcast(listed), P.facility, "left_semi").select(P.row_id)
+    return s.visits.join(listed, P.facility, "left_semi").select(P.row_id)
 
 
 # Completeness
@@ -536,9 +536,7 @@ def stream_drop_exact_copies(spark: SparkSession, root: str) -> DataFrame:
     from visitlens.streaming import monitors
 
     cur = _monitor(spark, root, "stream_copies", monitors.merge_copies(P.source_fields))
-    if cur is None:
-        return _store(spark, root).visits.filter(F.lit(False)).select(P.row_id)
-    return monitors.passed_rows(cur).select(P.row_id)
+    return monitors.passed_rows(cur)
 
 
 def stream_hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,6 @@ from visitlens.functions.expressions import (
 )
 from visitlens.functions.sql_fragments import KEY, filled, pct, tagged_sql, visit_time
 from visitlens.operators import dedup
-from visitlens.operators.lookup import broadcast_if_small
 from visitlens.profile import DEFAULT_PROFILE, SOURCE_FIELDS, Profile
 
 
@@ -124,7 +123,7 @@ def unlisted_facility_losses(
     """Per facility without a policy: duplicated-key rows it loses, and keys."""
     p = profile
     g = _facility_counts_per_key(visits, p).filter(F.col("key_count") >= 2)
-    listed = broadcast_if_small(policies.select(F.col(p.facility).alias(dedup._FAC)))
+    listed = (policies.select(F.col(p.facility).alias(dedup._FAC)))
     lost = g.join(listed, dedup._FAC, "left_anti").filter(F.col(dedup._FAC).isNotNull())
     return lost.groupBy(F.col(dedup._FAC).alias(p.facility)).agg(
         F.sum("_n").alias("lost_rows"),
@@ -292,8 +291,8 @@ def _valid_time_or_date(c: Column) -> Column:
 def format_rules() -> Mapping[str, object]:
     """Checked fields and the test each filled value must pass."""
     return {
-        "Age": lambda c: c.rlike(r"^[0-9]{1,3}$") & (c.cast("int") <= 120),
-        "Patient_Zip": lambda c: c.rlike(r"^[0-9]{5}(-[0-9]{4})?$"),
+        "Age": lambda c: c.rlike(r"^[0-9]{1,3}\z") & (c.cast("int") <= 120),
+        "Patient_Zip": lambda c: c.rlike(r"^[0-9]{5}(-[0-9]{4})?\z"),
         "C_Patient_Class": lambda c: c.isin("E", "I", "O", "V"),
         "Birth_Date_Time": _valid_time_or_date,
         "Admit_Date_Time": _valid_time_or_date,

@@ -31,7 +31,6 @@ from visitlens.functions.expressions import parse_visit_time
 from visitlens.functions.sql_fragments import KEY as _SQL_KEY
 from visitlens.functions.sql_fragments import tagged_sql as _tagged_sql
 from visitlens.functions.sql_fragments import visit_time as _sql_time
-from visitlens.operators.lookup import broadcast_if_small
 from visitlens.profile import DEFAULT_PROFILE, Profile
 
 TAG_COLUMNS = ("key_count", "rule_group", "policy", "keep", "reason")
@@ -116,7 +115,7 @@ def tag_visits(
     'unique', 'latest', 'nonempty' and 'keep_all'.
     """
     p = profile
-    pol = broadcast_if_small(
+    pol = (
         policies.select(
             F.col(p.facility).alias(_FAC),
             F.col("rule_group").cast("int").alias("rule_group"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from visitlens.functions.expressions import parse_visit_time
 from visitlens.operators import dedup
 from visitlens.profile import DEFAULT_PROFILE, Profile
+from visitlens.session import shared_folder
 
 
 def store_key(p: Profile) -> list[str]:
@@ -61,12 +62,15 @@ def ordered_positions(df: DataFrame, order: Sequence[str], partitions: int) -> D
     The rows are range-partitioned and sorted, then numbered inside each
     partition; each partition's offset is the row count of the partitions
     before it (a table of one row per partition). No task sees more than
-    its range, and the sorted exchange is reused by both branches.
+    its range.
     """
     ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     )
+    # Stored once: range borders come from a sample, so a second run could differ.
+    shared_folder(df.sparkSession)
+    tagged = tagged.checkpoint()
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_pid",
@@ -74,7 +78,7 @@ def ordered_positions(df: DataFrame, order: Sequence[str], partitions: int) -> D
     )
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     return (
-        tagged.join(F.broadcast(offsets), "_pid")
+        tagged.join(offsets, "_pid")
         .withColumn("position", F.coalesce(F.col("_off"), F.lit(0)) + local + 1)
         .drop("_pid", "_mid", "_off")
     )

@@ -43,7 +43,6 @@ def load_landed_batches(spark: SparkSession, store: VisitStore, target: str) ->
     written = spark.read.parquet(attempt)
     good = F.col("field_count") == F.col("expected")
     stats = written.groupBy("batch_id").agg(
-        F.count_distinct("file_id").alias("file_count"),
         F.count_if(good).alias("records_loaded"),
         F.count_if(~good).alias("records_rejected"),
     )
@@ -55,7 +54,7 @@ def load_landed_batches(spark: SparkSession, store: VisitStore, target: str) ->
         .select(
             "batch_id",
             F.lit(version).alias("version"),
-            F.coalesce("file_count", "_files", F.lit(0)).cast("bigint").alias("file_count"),
+            F.coalesce("_files", F.lit(0)).cast("bigint").alias("file_count"),
             F.coalesce("records_loaded", F.lit(0)).cast("bigint").alias("records_loaded"),
             F.coalesce("records_rejected", F.lit(0)).cast("bigint").alias("records_rejected"),
         )

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -31,6 +32,7 @@ _CHUNK = 2000
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["file_id", "batch_id", "record_no", "field_count", "expected", "header", "fields"]
+    csv.field_size_limit(sys.maxsize)
     for pdf in batches:
         for file_id, batch_id, content in zip(pdf["file_id"], pdf["batch_id"], pdf["content"]):
             text = bytes(content).decode("latin-1") if content is not None else ""
@@ -100,8 +102,3 @@ def records_per_batch(files: DataFrame) -> DataFrame:
         F.count_if(good).alias("records_loaded"),
         F.count_if(rec & ~good).alias("records_rejected"),
     )
-
-
-def records_as_columns(records: DataFrame, field_names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One string column per field from the fields map, plus kept columns."""
-    return records.select(*keep, *[F.col("fields")[f].alias(f) for f in field_names])

@@ -19,10 +19,6 @@ REPORT_FIELDS = "report_fields"
 BATCHES = "extract_batches"
 FILES = "extract_files"
 
-# A configuration table is collected to the driver only to shape output
-# columns; more rows than this means the wrong table was passed.
-MAX_CONFIG_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class VisitStore:
@@ -63,7 +59,7 @@ def tier_fields(report_fields: DataFrame, tier: int | None = None) -> list[str]:
     """Field names of one tier in position order, or of all tiers, distinct.
 
     The field list decides the output columns of a wide report, so it is read
-    on the driver; the table is small configuration and its size is checked.
+    on the driver. Its fields are columns of the visits, which bounds them.
     """
     df = report_fields
     if tier is not None:
@@ -72,11 +68,8 @@ def tier_fields(report_fields: DataFrame, tier: int | None = None) -> list[str]:
         df.groupBy("field_name")
         .agg(F.min(F.struct("tier", "position")).alias("first"))
         .orderBy("first.tier", "first.position", "field_name")
-        .limit(MAX_CONFIG_ROWS + 1)
         .collect()
     )
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"report_fields has more than {MAX_CONFIG_ROWS} fields")
     return [r["field_name"] for r in rows]
 
 
@@ -85,11 +78,8 @@ def tier_layout(report_fields: DataFrame) -> dict[int, list[str]]:
     rows = (
         report_fields.select("tier", "position", "field_name")
         .orderBy("tier", "position")
-        .limit(MAX_CONFIG_ROWS + 1)
         .collect()
     )
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"report_fields has more than {MAX_CONFIG_ROWS} rows")
     out: dict[int, list[str]] = {}
     for r in rows:
         out.setdefault(int(r["tier"]), []).append(r["field_name"])

@@ -25,6 +25,11 @@ def _micros(col: str):
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(col))
 
 
+def _hour(col: str):
+    """The start of the hour, without a detour through the session's time zone."""
+    return F.timestamp_add("MICROSECOND", -F.pmod(_micros(col), F.lit(HOUR_MICROS)), F.col(col))
+
+
 # Hourly arrivals: counts add up.
 
 
@@ -32,7 +37,7 @@ def hourly_partials(rows: DataFrame, tier1: Sequence[str], profile: Profile = DE
     p = profile
     filled = sum((is_filled(F.col(f"`{f}`"), p.placeholders).cast("bigint") for f in tier1), F.lit(0).cast("bigint"))
     return (
-        rows.select(p.facility, F.date_trunc("hour", F.col(p.received_at)).cast("timestamp_ntz").alias("hour_start"), filled.alias("_cells"))
+        rows.select(p.facility, _hour(p.received_at).alias("hour_start"), filled.alias("_cells"))
         .groupBy(p.facility, "hour_start")
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("_cells").alias("filled_cells"))
     )
@@ -145,31 +150,26 @@ def duplicate_key_report(state: DataFrame, profile: Profile = DEFAULT_PROFILE) -
 COPY_WINDOW_DAYS = 30
 
 
-def merge_copies(fields: Sequence[str], profile: Profile = DEFAULT_PROFILE, days: int = COPY_WINDOW_DAYS):
-    """State: passed rows (all columns) plus the latest arrival per record."""
+def merge_copies(fields: Sequence[str], profile: Profile = DEFAULT_PROFILE):
+    """State: row id, digest and arrival of every row.
+
+    Whether a row passes is decided when the state is read, so an earlier copy
+    that comes in a later batch still counts.
+    """
     p = profile
 
     def merge(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch.withColumn("_fp", fingerprint(fields)).withColumn("_us", _micros(p.received_at))
-        rows = rows.withColumn("_passed", F.lit(None).cast("boolean"))
-        if state is not None:
-            rows = state.unionByName(rows)
-        w = Window.partitionBy("_fp").orderBy("_us", p.row_id)
-        prev = F.lag("_us").over(w)
-        decided = rows.withColumn(
-            "_passed", F.coalesce(F.col("_passed"), prev.isNull() | ((F.col("_us") - prev) > days * DAY_MICROS))
-        )
-        # Keep passed rows and, per record, its latest arrival (which the next
-        # batch compares against); other rows have no further effect.
-        latest = F.max("_us").over(Window.partitionBy("_fp"))
-        decided = decided.withColumn("_latest", latest)
-        return decided.filter(F.col("_passed") | (F.col("_us") == F.col("_latest"))).drop("_latest")
+        rows = batch.select(p.row_id, fingerprint(fields).alias("_fp"), _micros(p.received_at).alias("_us"))
+        return rows if state is None else state.unionByName(rows)
 
     return merge
 
 
-def passed_rows(state: DataFrame) -> DataFrame:
-    return state.filter("_passed").drop("_fp", "_us", "_passed")
+def passed_rows(state: DataFrame, profile: Profile = DEFAULT_PROFILE, days: int = COPY_WINDOW_DAYS) -> DataFrame:
+    """Ids of rows without an earlier copy in the ``days`` before their arrival."""
+    before = F.lag("_us").over(Window.partitionBy("_fp").orderBy("_us", profile.row_id))
+    fresh = before.isNull() | (F.col("_us") - before > days * DAY_MICROS)
+    return state.withColumn("_fresh", fresh).filter("_fresh").select(profile.row_id)
 
 
 # Reference statements (DuckDB) of the monitors' final results.

@@ -41,12 +41,18 @@ class CommittedState:
 
 
 def visit_stream(spark: SparkSession, root: str, table: str = "visit_extract", files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the store's visit rows (new files are picked up as they land)."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """A stream of the store's visit rows (new files are picked up as they land).
+
+    The table may be one file or a folder of part files.
+    """
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    stored = spark.read.parquet(path)
+    reader = spark.readStream.schema(stored.schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(root)
+    if all(name.endswith(f"/{table}.parquet") for name in stored.inputFiles()):
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
+    return reader.parquet(path)
 
 
 def run_to_end(stream: DataFrame, state: CommittedState, merge, checkpoint: str) -> None:
