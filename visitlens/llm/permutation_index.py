@@ -120,7 +120,7 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 100, neighbours: i
     total = rows.count()
     asked = rows.filter(F.col("vec_id") % query_every == 0)
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toPandas()
-    pivots = np.array(sample["vector"].tolist(), np.float64).reshape(total and len(sample), -1)
+    pivots = np.array(sample["vector"].tolist(), np.float64)
     blocks, rounds = -(-total // BLOCK) or 1, -(-asked.count() // QUERIES) or 1
 
     def place(among: int, seed: int) -> Column:
