@@ -363,6 +363,12 @@ def policy_what_if(spark: SparkSession, root: str) -> DataFrame:
     return audit.policy_what_if(_store(spark, root).visits)
 
 
+def facility_policy_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per facility: policy or none, rows, and rows at risk without a policy."""
+    s = _store(spark, root)
+    return audit.facility_policy_coverage(s.visits, s.policies)
+
+
 def facility_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One row per facility combining the main quality measures."""
     s = _store(spark, root)

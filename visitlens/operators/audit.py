@@ -123,7 +123,7 @@ def unlisted_facility_losses(
     """Per facility without a policy: duplicated-key rows it loses, and keys."""
     p = profile
     g = _facility_counts_per_key(visits, p).filter(F.col("key_count") >= 2)
-    listed = (policies.select(F.col(p.facility).alias(dedup._FAC)))
+    listed = policies.select(F.col(p.facility).alias(dedup._FAC))
     lost = g.join(listed, dedup._FAC, "left_anti").filter(F.col(dedup._FAC).isNotNull())
     return lost.groupBy(F.col(dedup._FAC).alias(p.facility)).agg(
         F.sum("_n").alias("lost_rows"),
@@ -132,6 +132,26 @@ def unlisted_facility_losses(
     )
 
 
+def facility_policy_coverage(
+    visits: DataFrame, policies: DataFrame, profile: Profile = DEFAULT_PROFILE
+) -> DataFrame:
+    """Per facility of either table: whether it has a policy, its rows, and those it would lose without one."""
+    p = profile
+    counts = (
+        _facility_counts_per_key(visits, p)
+        .filter(F.col(dedup._FAC).isNotNull())
+        .groupBy(dedup._FAC)
+        .agg(F.sum("_n").alias("_rows"), F.sum(F.when(F.col("key_count") >= 2, F.col("_n"))).alias("_lost"))
+    )
+    listed = policies.select(F.col(p.facility).alias(dedup._FAC), F.lit(True).alias("_listed")).distinct()
+    return counts.join(listed.filter(F.col(dedup._FAC).isNotNull()), dedup._FAC, "full").select(
+        F.col(dedup._FAC).alias(p.facility),
+        F.coalesce("_listed", F.lit(False)).alias("has_policy"),
+        F.coalesce("_rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("_lost", F.lit(0)).cast("bigint").alias("loss_without_policy"),
+    )
+
+
 def cross_facility_keys(visits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Visit keys seen at two or more facilities, with the sorted facility list."""
     p = profile
@@ -503,3 +523,14 @@ SELECT row_id, reasons, reasons = '' AS passed FROM (
     CASE WHEN NOT {filled('C_Processed_Facility_ID')} THEN 'blank_facility_id' END], lambda x: x IS NOT NULL), ';') AS reasons
   FROM visit_extract)
 """
+
+FACILITY_POLICY_COVERAGE_SQL = """
+WITH counted AS (
+  SELECT HospitalName, count(*) OVER (PARTITION BY C_Unique_Patient_ID, Visit_ID, C_Patient_Class) AS copies
+  FROM visit_extract),
+sent AS (SELECT HospitalName, count(*) AS n, count(*) FILTER (WHERE copies >= 2) AS lost FROM counted GROUP BY ALL),
+listed AS (SELECT DISTINCT HospitalName FROM facility_policies WHERE HospitalName IS NOT NULL)
+SELECT coalesce(s.HospitalName, l.HospitalName) AS HospitalName, l.HospitalName IS NOT NULL AS has_policy,
+  coalesce(n, 0) AS rows, coalesce(lost, 0) AS loss_without_policy
+FROM sent s FULL JOIN listed l ON s.HospitalName = l.HospitalName
+"""
