@@ -19,12 +19,14 @@ from __future__ import annotations
 
 import struct
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -36,8 +38,8 @@ HEADER = struct.Struct("<QI")
 CHECK = struct.Struct("<I")
 MASK_DELTA = 0xA282EAD8
 INDEX_SCHEMA = "doc_id long, part int, file string, offset long, length long, first_token long, n_tokens long"
-#: Distinct pieces of text whose ids a worker remembers.
-REMEMBERED_PIECES = 150_000
+#: Distinct pieces of text whose ids a worker remembers, about 200 bytes each, and the characters of the longest.
+REMEMBERED_PIECES, LONGEST_REMEMBERED = 1_000_000, 64
 
 
 def masked_crc(data: bytes) -> int:
@@ -73,6 +75,35 @@ def single_gaps(text: str) -> bool:
     )
 
 
+def byte_letters() -> dict[int, int]:
+    """The character that byte-level merge rules write for each byte: itself if visible, else one from U+0100 on."""
+    hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+    return {byte: 256 + n for n, byte in enumerate(hidden)}
+
+
+class _KnownPieces(dict):
+    """Token ids of pieces; a new piece is encoded when it is first asked for."""
+
+    def __init__(self, tokenizer, dtype: np.dtype):
+        self.tokenizer, self.merge, self.letters = tokenizer, tokenizer.model.tokenize, byte_letters()
+        self.code = dtype.char
+        self.marks = {mark: array(self.code, tokenizer.encode(mark, add_special_tokens=False).ids).tobytes() for mark in ",."}
+
+    def __missing__(self, piece: str) -> bytes:
+        mark = self.marks.get(piece[-1:])
+        word = piece if mark is None else piece[:-1]
+        if word.removeprefix(" ").isalpha():
+            # A word of letters is one unit of the merge rules.
+            unit = word.encode().decode("latin-1").translate(self.letters)
+            ids = array(self.code, [token.id for token in self.merge(unit)]).tobytes() + (mark or b"")
+        else:
+            ids = array(self.code, self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        # The pieces met first are the frequent ones; they stay.
+        if len(self) < REMEMBERED_PIECES and len(piece) <= LONGEST_REMEMBERED:
+            self[piece] = ids
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece once.
 
@@ -90,34 +121,22 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.by_pieces = type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel"
-        self.marks = dict(zip(",.", self._ids([",", "."])))
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
+        self.known = _KnownPieces(self.tokenizer, self.dtype)
 
-    def pieces(self, text: str) -> list[str]:
-        if not self.by_pieces or not single_gaps(text):
-            return [text]
-        return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of every text; memory grows with the texts given at once."""
-        known, marks = self.known, self.marks if self.by_pieces else {}
-        cut = [self.pieces(text) for text in texts]
-        new = set().union(*cut).difference(known)
-        marked = {p for p in new if p[-1:] in marks and p[-2:-1].isalnum()}
-        stems = list({p[:-1] for p in marked}.union(new - marked).difference(known))
-        known.update(zip(stems, self._ids(stems)))
-        for piece in marked:
-            known[piece] = known[piece[:-1]] + marks[piece[-1]]
-        found = [b"".join([known[piece] for piece in pieces]) for pieces in cut]
-        if len(known) > REMEMBERED_PIECES:
-            # The pieces met first are the frequent ones; they stay.
-            for piece in marked.union(stems):
-                del known[piece]
-        return found
+        regular = [self.by_pieces and single_gaps(text) for text in texts]
+        marked = [t.replace("\n", "\0\n\0").replace(" ", "\0 ") if r else "" for t, r in zip(texts, regular)]
+        cut = pc.split_pattern(pa.array(marked, pa.large_string()), "\0")
+        pieces = cut.flatten().dictionary_encode()
+        ids = pa.array([self.known[piece] for piece in pieces.dictionary.to_pylist()], pa.large_binary())
+        joined = ids.take(pieces.indices)
+        ends = np.frombuffer(joined.buffers()[1], np.int64)[cut.offsets.to_numpy()].tolist() if len(joined) else [0]
+        data = memoryview(joined.buffers()[2] or b"")
+        return [bytes(data[a:b]) if r else self._whole(t) for t, r, a, b in zip(texts, regular, ends, ends[1:])]
 
 
 @cache
@@ -127,12 +146,12 @@ def encoder(tokenizer_file: str) -> PieceEncoder:
 
 
 def _groups(texts: list[str]) -> Iterator[list[str]]:
-    """Runs of texts with about a million characters, one text at least."""
+    """Runs of texts with about eight million characters, one text at least."""
     group, size = [], 0
     for text in texts:
         group.append(text)
         size += len(text)
-        if size >= 1 << 20:
+        if size >= 1 << 23:
             yield group
             group, size = [], 0
     if group:
