@@ -354,8 +354,11 @@ def oversized_text_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Per visit row: the reasons it is set aside, and whether it passed."""
-    return audit.quarantine_reasons(_store(spark, root).visits).select(P.row_id, "reasons", "passed")
+    """Write fit rows and set-aside rows apart; per row, the reasons and whether it passed."""
+    from visitlens.plans import landing
+
+    marked = audit.quarantine_reasons(_store(spark, root).visits)
+    return landing.write_apart(spark, marked, _scratch(spark, "quarantine", root)).select(P.row_id, "reasons", "passed")
 
 
 def policy_what_if(spark: SparkSession, root: str) -> DataFrame:
@@ -387,9 +390,35 @@ def _scratch(spark: SparkSession, job: str, root: str) -> str:
     return state_path(spark, f"{job}-{tag}")
 
 
+# Versions of a visit
+
+
+def consolidate_visits(spark: SparkSession, root: str) -> DataFrame:
+    """One record per visit with each field's newest filled value."""
+    from visitlens.operators import versions
+
+    return versions.consolidate_visits(_store(spark, root).visits)
+
+
+def duplicate_difference_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per facility and field: how often repeated rows of one visit differ."""
+    from visitlens.operators import versions
+
+    return versions.duplicate_difference_profile(_store(spark, root).visits)
+
+
 # Periods
 
 
+def replay_daily_runs(spark: SparkSession, root: str, first_run: date = date(2026, 4, 1),
+                      last_run: date = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Every past daily run on the rows that had arrived by then, beside the settled view."""
+    from visitlens.operators import replay
+
+    s = _store(spark, root)
+    return replay.replay_daily_runs(s.visits, s.policies, tier_layout(s.report_fields), first_run, last_run, days)
+
+
 def trailing_window(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, days: int = 30,
                     facilities: Sequence[str] | None = None) -> DataFrame:
     """Rows whose valid visit date lies in the trailing window."""
@@ -435,11 +464,14 @@ def upsert_current_visits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ordered_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Visit rows in extract order with their position."""
+    """Write the visits as CSV in extract order; each row's position in it."""
     from visitlens.operators import history
+    from visitlens.plans import export
 
+    visits = _store(spark, root).visits
+    export.export_csv(spark, visits.orderBy(*history.extract_order()), _scratch(spark, "ordered_extract_csv", root))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    return history.ordered_extract(_store(spark, root).visits, partitions)
+    return history.ordered_extract(visits, partitions)
 
 
 def transfer_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -469,10 +501,12 @@ def reloaded_batch_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """Well-formed records of the landed files as field maps."""
-    from visitlens.sources import landed
+    """Write the landed files' records and rejects as tables; the records as field maps."""
+    from visitlens.plans import landing
 
-    return landed.landed_records(_store(spark, root).files)
+    s = _store(spark, root)
+    required = [*tier_fields(s.report_fields), P.facility, P.visit_time]
+    return landing.ingest_files(spark, s.files, required, _scratch(spark, "landed", root))
 
 
 def rejected_landed_records(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.expressions import (
+    fingerprint,
     is_blank,
     is_filled,
     parse_date_only,
@@ -31,7 +32,8 @@ def _one():
 
 def exact_duplicate_count(visits: DataFrame, fields: Sequence[str]) -> DataFrame:
     """input_rows, distinct_records over the given fields, and surplus_copies."""
-    groups = visits.groupBy(*[F.col(f"`{f}`") for f in fields]).agg(F.count(_one()).alias("n"))
+    # A digest stands for the record, so the shuffle doesn't carry every field.
+    groups = visits.groupBy(fingerprint(f"`{f}`" for f in fields)).agg(F.count(_one()).alias("n"))
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("input_rows"),
         F.count(_one()).alias("distinct_records"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.expressions import parse_visit_time
@@ -84,13 +84,16 @@ def ordered_positions(df: DataFrame, order: Sequence[str], partitions: int) -> D
     )
 
 
+def extract_order(profile: Profile = DEFAULT_PROFILE) -> list[Column]:
+    """Facility, facility number, visit time and row id, ascending, NULL first."""
+    return [F.col(c).asc_nulls_first() for c in (*profile.extract_order, profile.row_id)]
+
+
 def ordered_extract(visits: DataFrame, partitions: int = 8, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Visit rows in extract order (facility, facility number, visit time,
-    row_id; ascending, NULL first) with their position."""
+    """Visit rows in extract order with their position."""
     p = profile
-    cols = [*p.extract_order, p.row_id]
-    order = [F.col(c).asc_nulls_first() for c in cols]
-    return ordered_positions(visits.select(*cols), order, partitions).select(
+    rows = visits.select(*p.extract_order, p.row_id)
+    return ordered_positions(rows, extract_order(p), partitions).select(
         "position", p.row_id, *p.extract_order
     )
 
