@@ -35,19 +35,17 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and stored state, as configured.
 
     The cluster names it in ``spark.checkpoint.dir``. It stays the same from
-    one application to the next, so stored state is found again. Only a local
-    session without that setting gets a fresh temporary folder of its own.
+    one application to the next, so stored state is found again. Without that
+    setting the context's own checkpoint folder serves, which a local session
+    gets as a fresh temporary one.
     """
     sc = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_CONF, None)
-    if not folder:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        folder = tempfile.mkdtemp(prefix="visitlens-")
-        spark.conf.set(CHECKPOINT_CONF, folder)
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(folder)
-    return folder
+        if not folder and not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+        sc.setCheckpointDir(folder or tempfile.mkdtemp(prefix="visitlens-"))
+    return folder or sc.getCheckpointDir()
 
 
 def state_path(spark: SparkSession, name: str) -> str:
