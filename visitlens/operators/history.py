@@ -34,26 +34,36 @@ def visit_version_history(visits: DataFrame, profile: Profile = DEFAULT_PROFILE)
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def current_versions(visits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def current_versions(
+    visits: DataFrame, profile: Profile = DEFAULT_PROFILE, ties: Sequence[str] = ()
+) -> DataFrame:
     """The newest received version per (visit key, facility), all columns.
 
     A partial aggregate keeps the latest (received_at, row_id) per key, then
-    the rows meet it in one join; merging is commutative and idempotent, so
-    any load order, or a repeated load, gives the same table.
+    the rows meet it in one join. Columns named in ``ties`` tell copies of one
+    row apart; the copy with the highest values stays.
     """
     p = profile
     keys = dedup._stat_keys(p)
     latest = visits.groupBy(
         *[F.col(k).alias(s) for k, s in zip(p.key, keys)], F.col(p.facility).alias(dedup._FAC)
-    ).agg(F.max(F.struct(p.received_at, p.row_id)).getField(p.row_id).alias("_top"))
+    ).agg(F.max(F.struct(p.received_at, p.row_id, *ties)).alias("_top"))
     rows = dedup._join_on_keys(visits, latest, p, with_facility=True)
-    return rows.filter(F.col(p.row_id) == F.col("_top")).drop("_top")
+    for column in (p.row_id, *ties):
+        rows = rows.filter(F.col(column) == F.col("_top")[column])
+    return rows.drop("_top")
 
 
 def merge_current(current: DataFrame, incoming: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Merge incoming rows into a current-state table (same columns)."""
-    cols = current.columns
-    return current_versions(current.unionByName(incoming.select(*cols)), profile)
+    """Merge incoming rows into a current-state table (same columns).
+
+    Any load order gives the same table, and so does a repeated load: a row
+    that both sides hold is taken from the incoming one.
+    """
+    both = current.withColumn("_incoming", F.lit(0)).unionByName(
+        incoming.select(*current.columns).withColumn("_incoming", F.lit(1))
+    )
+    return current_versions(both, profile, ties=["_incoming"]).drop("_incoming")
 
 
 def ordered_positions(df: DataFrame, order: Sequence[str], partitions: int) -> DataFrame:
