@@ -394,7 +394,7 @@ def policy_what_if(visits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Dat
     per_fac = rows.groupBy(p.facility).agg(
         F.count(_one()).alias("duplicated_rows"),
         F.count_if(ts == F.col("_latest")).alias("latest_with_ties"),
-        F.count_if(F.col(p.row_id) == F.col("_latest_row")).alias("latest_one"),
+        F.count_if(dedup.time_then_row(ts, F.col(p.row_id)) == F.col("_latest_row")).alias("latest_one"),
         F.count_if(diag.isNotNull() & (diag != "")).alias("nonempty"),
         F.count(_one()).alias("keep_all"),
         F.lit(0).cast("bigint").alias("drop"),

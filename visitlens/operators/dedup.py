@@ -15,16 +15,17 @@ Plan. Group statistics (row count, latest time, latest row) are partial
 aggregates per (key, facility), so a very large key — blank ids merge
 unrelated visits — is combined on the map side and never lands in one task
 as rows. The key count is a window over those aggregated rows (one per
-facility of a key), the policy table is a size-checked broadcast, and the
-visit rows meet their group statistics in a single equi-join, where adaptive
-execution splits a skewed key.
+facility of a key). Only groups of repeated keys are kept, and the visit rows
+meet these in a single left join, where adaptive execution splits a skewed key;
+a row without a match has a unique key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.expressions import parse_visit_time
@@ -45,13 +46,13 @@ def _stat_keys(p: Profile) -> list[str]:
     return [_K.format(i) for i in range(len(p.key))]
 
 
-def _join_on_keys(rows: DataFrame, stats: DataFrame, p: Profile, with_facility: bool) -> DataFrame:
-    """Inner-join rows to per-key statistics; NULL key parts match NULL."""
+def _join_on_keys(rows: DataFrame, stats: DataFrame, p: Profile, with_facility: bool, how: str = "inner") -> DataFrame:
+    """Join rows to per-key statistics; NULL key parts match NULL."""
     cond = [F.col(k).eqNullSafe(F.col(s)) for k, s in zip(p.key, _stat_keys(p))]
     if with_facility:
         cond.append(F.col(p.facility).eqNullSafe(F.col(_FAC)))
     drop = _stat_keys(p) + ([_FAC] if with_facility else [])
-    return rows.join(stats, on=cond, how="inner").drop(*drop)
+    return rows.join(stats, on=cond, how=how).drop(*drop)
 
 
 def key_counts(visits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -79,11 +80,23 @@ def unique_rows(visits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFr
     return with_key_count(visits, profile).filter(F.col("key_count") == 1).drop("key_count")
 
 
+def time_then_row(ts: Column, row_id: Column) -> Column:
+    """A number that orders rows by time, then row id; NULL without a time.
+
+    Its fixed width lets a maximum run as a hash aggregate, which a struct
+    of both would not.
+    """
+    minutes = (F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    micros = minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    # Row ids take up to 19 digits, times up to 18.
+    return micros.cast("decimal(18,0)") * F.lit(Decimal(10**20)) + row_id.cast("decimal(19,0)")
+
+
 def group_stats(visits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Statistics per (visit key, facility), keyed by renamed columns.
 
     ``_n`` rows, ``_latest`` the latest valid visit time, ``_latest_row`` the
-    highest row id at that time, and ``key_count`` over all facilities.
+    ``time_then_row`` of the last row, and ``key_count`` over all facilities.
     """
     p = profile
     ts = parse_visit_time(p.visit_time)
@@ -96,9 +109,7 @@ def group_stats(visits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFr
     g = narrow.groupBy(*_stat_keys(p), _FAC).agg(
         F.count(F.lit(1)).alias("_n"),
         F.max("_ts").alias("_latest"),
-        F.max(F.when(F.col("_ts").isNotNull(), F.struct("_ts", "_rid")))
-        .getField("_rid")
-        .alias("_latest_row"),
+        F.max(time_then_row(F.col("_ts"), F.col("_rid"))).alias("_latest_row"),
     )
     return g.withColumn("key_count", F.sum("_n").over(Window.partitionBy(*_stat_keys(p))))
 
@@ -122,9 +133,14 @@ def tag_visits(
             F.col("policy"),
         )
     )
-    stats = group_stats(visits, p).join(pol, on=_FAC, how="left").drop("_n")
-    rows = _join_on_keys(visits, stats, p, with_facility=True).withColumn(
-        "_vt", parse_visit_time(p.visit_time)
+    # Most keys are unique: only the others' statistics meet the rows.
+    stats = group_stats(visits, p).filter("key_count > 1").drop("_n")
+    rows = (
+        _join_on_keys(visits, stats, p, with_facility=True, how="left")
+        .withColumn("key_count", F.coalesce("key_count", F.lit(1).cast("bigint")))
+        .join(pol, F.col(p.facility) == F.col(_FAC), "left")
+        .drop(_FAC)
+        .withColumn("_vt", parse_visit_time(p.visit_time))
     )
 
     ts = F.col("_vt")
@@ -147,7 +163,7 @@ def tag_visits(
         )
         .when(
             pol_c == "latest_one",
-            F.when(F.col(p.row_id) == F.col("_latest_row"), F.lit("latest"))
+            F.when(time_then_row(ts, F.col(p.row_id)) == F.col("_latest_row"), F.lit("latest"))
             .when(ts == F.col("_latest"), F.lit("tie_lost"))
             .otherwise(F.lit("older")),
         )
@@ -209,7 +225,8 @@ def keep_latest_one(visits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Da
     """Per (visit key, facility), the latest valid row, ties to the highest row id."""
     p = profile
     rows = _join_on_keys(visits, _latest_stats(visits, p), p, with_facility=True)
-    return rows.filter(F.col(p.row_id) == F.col("_latest_row")).select(*visits.columns)
+    last = time_then_row(parse_visit_time(p.visit_time), F.col(p.row_id)) == F.col("_latest_row")
+    return rows.filter(last).select(*visits.columns)
 
 
 def keep_nonempty(visits: DataFrame, column: str = "DischargeDiagnosis") -> DataFrame:
