@@ -186,6 +186,20 @@ def test_benchmark_passages_are_found(spark, odd_documents):
     assert decontamination.benchmark_matches(odd_documents.limit(0), benchmark).count() == 0
 
 
+def test_short_copies_are_found_for_a_large_benchmark(spark):
+    rng = random.Random(11)
+    pool = prose(50, 3000).split(" ")
+    items = [(i, " ".join(rng.choices(pool, k=rng.randint(8, 20)))) for i in range(1200)]
+    copies = {i: items[i][1] for i in range(0, 1200, 4)}
+    reworded = {i: " ".join("another" if n == 2 else w for n, w in enumerate(items[i][1].split(" "))) for i in range(1, 1200, 4)}
+    rows = [(i, " ".join([*rng.choices(pool, k=rng.randint(20, 90)), text, *rng.choices(pool, k=50)])) for i, text in (copies | reworded).items()]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_matches(docs, benchmark).collect()}
+    assert all((i, i) in found for i in copies)
+    assert sum((i, i) in found for i in reworded) >= 0.95 * len(reworded)
+    assert all(doc == item for doc, item in found)
+
+
 def test_toxicity_on_held_out_texts(spark, odd_documents):
     rng = random.Random(4)
     rows = []

@@ -3,10 +3,13 @@
 Texts are cut into overlapping passages, weighted by TF-IDF and projected onto
 the leading right singular vectors of the passage-term matrix. A randomised
 decomposition finds these: each task multiplies its passages with the same
-random test matrix, and only the small products are summed. Passages whose
-cosine with a benchmark item is high are candidates. A candidate counts when
-the item's words also appear there in order (longest common subsequence), and
-so do the words of its answer, which tells a paraphrase from a related text.
+random test matrix, and only the small products are summed. Each benchmark item
+is compared with windows of about its own length, so that the words around a
+short copy can't hide it. Windows whose cosine with the item is high are
+candidates, and so is every place where the item stands word for word. A
+candidate counts when the item's words also appear there in order (longest
+common subsequence), and so do the words of its answer, which tells a
+paraphrase from a related text.
 
 Only terms that occur in the benchmark can bring a passage closer to it, so the
 matrix has those columns alone. The benchmark is a small, given query set; its
@@ -25,8 +28,13 @@ from pyspark.sql import functions as F
 
 from visitlens.llm.storage import stored
 
-#: Words per half passage; passages are two halves long and overlap by one.
-HALF = 16
+#: Words per row of the passage-term matrix.
+PASSAGE = 16
+#: Words between the starts of the shortest windows; longer ones start in steps of 2, 4, 8... times as many.
+STEP = 4
+#: Words in a row that lead to verbatim copies.
+RUN = 8
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 RANK, OVERSAMPLING = 96, 8
 LEAST_COSINE = 0.6
 LEAST_COMMON = 0.7
@@ -34,8 +42,8 @@ LEAST_ANSWER = 0.6
 ANSWER_WORDS = 5
 #: Shorter items can't be told from chance and match nothing.
 LEAST_WORDS = 8
-#: Words handled at once in a task.
-CHUNK = 1 << 18
+#: Words handled at once in a task, and cosines computed at once.
+CHUNK, COSINES = 1 << 18, 1 << 22
 #: Terms in more than this share of passages are function words, if several items hold them.
 COMMON_SHARE, COMMON_ITEMS = 0.05, 3
 SEPARATORS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
@@ -127,12 +135,12 @@ def _chunks(batches: Iterator[pa.RecordBatch], dtype: str) -> Iterator[tuple[lis
         yield ids, texts
 
 
-def _halves(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All terms in a row, the half passage of each, and the first half of every text."""
-    counts = np.array([-(-len(t) // HALF) for t in texts])
+def _parts(texts: list[np.ndarray], size: int = PASSAGE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All terms in a row, the part of ``size`` words that each is in, and the first part of every text."""
+    counts = np.array([-(-len(t) // size) for t in texts])
     first = np.cumsum([0, *counts])
-    half = np.concatenate([first[i] + np.arange(len(t)) // HALF for i, t in enumerate(texts)])
-    return np.concatenate(texts), half, first
+    part = np.concatenate([first[i] + np.arange(len(t)) // size for i, t in enumerate(texts)])
+    return np.concatenate(texts), part, first
 
 
 def _group_sums(table: np.ndarray, rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
@@ -149,18 +157,18 @@ def _group_sums(table: np.ndarray, rows: np.ndarray, groups: np.ndarray, count:
 
 
 def term_weights(encoded: DataFrame, benchmark: Benchmark, dtype: str) -> np.ndarray:
-    """Inverse document frequency of each term over all half passages."""
+    """Inverse document frequency of each term over all passages."""
     size = benchmark.size
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for _, texts in _chunks(batches, dtype):
-            terms, half, first = _halves(texts)
+            terms, part, first = _parts(texts)
             total[0] += first[-1]
             for start in range(0, int(first[-1]), 1024):
-                low, high = np.searchsorted(half, [start, start + 1024])
+                low, high = np.searchsorted(part, [start, start + 1024])
                 seen = np.zeros((min(1024, first[-1] - start), size), bool)
-                seen[half[low:high] - start, terms[low:high]] = True
+                seen[part[low:high] - start, terms[low:high]] = True
                 total[1:] += seen[:, 1:].sum(axis=0)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["term", "n"])
@@ -189,13 +197,13 @@ def latent_space(encoded: DataFrame, benchmark: Benchmark, weights: np.ndarray,
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros((size, width), np.float32)
         for _, texts in _chunks(batches, dtype):
-            terms, half, first = _halves(texts)
+            terms, part, first = _parts(texts)
             kept = weights[terms] > 0
-            terms, half = terms[kept], half[kept]
+            terms, part = terms[kept], part[kept]
             if len(terms):
-                sums = _group_sums(weighted, terms, half, int(first[-1]))
+                sums = _group_sums(weighted, terms, part, int(first[-1]))
                 order = terms.argsort(kind="stable")
-                product += _group_sums(sums, half[order], terms[order], size).T
+                product += _group_sums(sums, part[order], terms[order], size).T
         used = np.flatnonzero(product.any(axis=1))
         rows = pa.array([product[t].tobytes() for t in used], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(used), rows], names=["term", "row"])
@@ -225,6 +233,95 @@ def latent_space(encoded: DataFrame, benchmark: Benchmark, weights: np.ndarray,
     return (basis @ vectors[:, values.argsort()[::-1][:RANK]]).astype(np.float32)
 
 
+def window_shape(length: int) -> tuple[int, int]:
+    """Step in words, and steps in the longest window that is no longer than an item (the shortest has 12 words)."""
+    step = STEP
+    while length >= 6 * step:
+        step *= 2
+    return step, 3 if length < 4 * step else 4
+
+
+def _paired(parts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums over parts twice as long, and the first such part of every text."""
+    counts = (np.diff(first) + 1) // 2
+    begin = np.cumsum([0, *counts])
+    starts = np.repeat(first[:-1] - 2 * begin[:-1], counts) + 2 * np.arange(begin[-1])
+    return np.add.reduceat(parts, starts, axis=1) if len(starts) else parts, begin
+
+
+def _windows(parts: np.ndarray, first: np.ndarray, steps: int) -> np.ndarray:
+    """Unit vectors of the windows that start at each part and end after ``steps`` parts or with the text."""
+    left = np.repeat(first[1:], np.diff(first)) - np.arange(first[-1])
+    sums = parts.copy()
+    for k in range(1, steps):
+        sums[:, :-k] += parts[:, k:]
+        beyond = np.flatnonzero(left[:-k] <= k)
+        sums[:, beyond] -= parts[:, beyond + k]
+    sums /= np.sqrt(np.einsum("ij,ij->j", sums, sums)) + 1e-6
+    return sums
+
+
+def similar_windows(
+    texts: list[np.ndarray], table: np.ndarray, shapes: dict[tuple[int, int], np.ndarray], wanted: np.ndarray
+) -> Iterator[tuple[int, int, int, int, float]]:
+    """(text, item, start, end, cosine) of the windows near an item; ``shapes`` has the items of each window shape."""
+    step = min(shapes)[0]
+    terms, part, first = _parts(texts, step)
+    known = table.any(axis=0)[terms]
+    parts = _group_sums(table, terms[known], part[known], int(first[-1]))
+    for wide, steps in sorted(shapes):
+        while step < wide:
+            parts, first = _paired(parts, first)
+            step *= 2
+        numbers = shapes[wide, steps]
+        windows, sought = _windows(parts, first, steps), wanted[numbers]
+        several = max(1, COSINES // len(numbers))
+        for low in range(0, windows.shape[1], several):
+            cosines = sought @ windows[:, low : low + several]
+            item, at = np.nonzero(cosines >= LEAST_COSINE)
+            text = np.searchsorted(first, at + low, side="right") - 1
+            start = (at + low - first[text]) * step
+            yield from zip(text.tolist(), numbers[item].tolist(), start.tolist(), (start + steps * step).tolist(), cosines[item, at].tolist())
+
+
+def _run_keys(terms: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` terms that start at each place."""
+    keys = np.zeros(max(0, len(terms) - length + 1), np.uint64)
+    for k in range(length):
+        keys *= MULTIPLIER
+        keys += terms[k : k + len(keys)]
+    return keys
+
+
+class VerbatimSearch:
+    """Finds items that stand in a text word for word, by the hash of their rarest run of words."""
+
+    def __init__(self, items: list[Item], weights: np.ndarray):
+        self.terms = [np.array(item.terms, np.uint32) for item in items]
+        self.runs: dict[int, dict[int, list[tuple[int, int]]]] = {}
+        for number, terms in enumerate(self.terms):
+            length = min(len(terms), RUN)
+            place = int(np.convolve(weights[terms], np.ones(length), "valid").argmax())
+            key = int(_run_keys(terms[place : place + length], length)[0])
+            self.runs.setdefault(length, {}).setdefault(key, []).append((number, place))
+        self.sieves = {length: np.zeros(1 << 20, bool) for length in self.runs}
+        for length, runs in self.runs.items():
+            self.sieves[length][[key >> 44 for key in runs]] = True
+
+    def find(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int]]:
+        """(text, item, start) of every verbatim copy."""
+        terms, first = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+        for length, runs in self.runs.items():
+            keys = _run_keys(terms, length)
+            places = np.flatnonzero(self.sieves[length][keys >> np.uint64(44)])
+            for at, key in zip(places.tolist(), keys[places].tolist()):
+                for number, place in runs.get(key, ()):
+                    text = int(np.searchsorted(first, at, side="right")) - 1
+                    start = at - place - int(first[text])
+                    if start >= 0 and np.array_equal(texts[text][start : start + len(self.terms[number])], self.terms[number]):
+                        yield text, number, start
+
+
 MATCHES = "doc_id long, item_id long, cosine double, common_share double, answer_share double"
 
 
@@ -246,30 +343,29 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted = np.array([table[:, item.terms].sum(axis=1) for item in items.items])
     wanted /= np.linalg.norm(wanted, axis=1, keepdims=True) + 1e-9
 
+    shapes: dict[tuple[int, int], list[int]] = {}
+    for number, item in enumerate(items.items):
+        shapes.setdefault(window_shape(len(item.terms)), []).append(number)
+    shapes = {shape: np.array(numbers) for shape, numbers in shapes.items()}
+    verbatim = VerbatimSearch(items.items, weights)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _chunks(batches, dtype):
-            terms, half, first = _halves(texts)
-            kept = weights[terms] > 0
-            passages = _group_sums(table, terms[kept], half[kept], int(first[-1]))
-            # A half and the next one make a passage, unless a text ends between them.
-            joined = np.ones(passages.shape[1], np.float32)
-            joined[first[1:][first[1:] > 0] - 1] = 0
-            passages[:, :-1] += passages[:, 1:] * joined[:-1]
-            passages /= np.linalg.norm(passages, axis=0) + 1e-6
-            cosines = wanted @ passages
             best: dict[tuple[int, int], tuple] = {}
-            item, at = np.nonzero(cosines >= LEAST_COSINE)
-            text = np.searchsorted(first, at, side="right") - 1
-            for t, i, p in zip(text.tolist(), item.tolist(), at.tolist()):
+            for t, i, start in verbatim.find(texts):
+                length = len(items.items[i].terms)
+                answer = items.items[i].answer_share(texts[t][max(0, start - length) : start + 2 * length])
+                if answer >= max(LEAST_ANSWER, best.get((t, i), (0, 0, 0))[2]):
+                    best[t, i] = (1.0, 1.0, answer)
+            for t, i, start, end, cosine in similar_windows(texts, table, shapes, wanted):
                 if (t, i) in best and best[t, i][1] >= 0.999:
                     continue
                 sought = items.items[i]
-                start = (p - int(first[t])) * HALF
-                around = texts[t][max(0, start - len(sought.terms)) : start + 2 * HALF + len(sought.terms)]
+                around = texts[t][max(0, start - len(sought.terms)) : end + len(sought.terms)]
                 answer = sought.answer_share(around)
                 common = sought.common_share(around) if answer >= LEAST_ANSWER else 0.0
                 if common >= LEAST_COMMON and common > best.get((t, i), (0, 0))[1]:
-                    best[t, i] = (float(cosines[i, p]), common, answer)
+                    best[t, i] = (cosine, common, answer)
             rows = [(ids[t], items.items[i].item_id, *found) for (t, i), found in best.items()]
             if rows:
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
