@@ -200,6 +200,20 @@ def test_short_copies_are_found_for_a_large_benchmark(spark):
     assert all(doc == item for doc, item in found)
 
 
+def test_items_of_few_words_match_word_for_word_beside_their_answer(spark):
+    items = [(1, "Who wrote it?", "old Bado"), (2, "name the river", None), (3, "?", None)]
+    rows = [
+        (1, f"{prose(1, 40)} who wrote it: old Bado {prose(2, 40)}"),
+        (2, f"{prose(3, 40)} who wrote it {prose(4, 40)} old bado"),
+        (3, "who never wrote it, old bado"),
+        (4, "Name the river"),
+        (5, "name the rivers"),
+    ]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string, answer string")
+    found = decontamination.benchmark_matches(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (4, 2)}
+
+
 def test_toxicity_on_held_out_texts(spark, odd_documents):
     rng = random.Random(4)
     rows = []

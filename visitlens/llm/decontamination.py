@@ -40,7 +40,7 @@ LEAST_COSINE = 0.6
 LEAST_COMMON = 0.7
 LEAST_ANSWER = 0.6
 ANSWER_WORDS = 5
-#: Shorter items can't be told from chance and match nothing.
+#: Shorter items are found word for word only, beside their whole answer: similar words may stand there by chance.
 LEAST_WORDS = 8
 #: Words handled at once in a task, and cosines computed at once.
 CHUNK, COSINES = 1 << 18, 1 << 22
@@ -100,7 +100,7 @@ def read_benchmark(benchmark: DataFrame) -> Benchmark:
     items = []
     for row in benchmark.select(*columns).distinct().orderBy(*columns).toLocalIterator():
         text, answer = words(row["text"] or ""), words(row["answer"] or "") if has_answer else []
-        if len(text) >= LEAST_WORDS:
+        if text:
             number = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in [*text, *(answer or text[-ANSWER_WORDS:])]]
             items.append(Item(row["item_id"], number[: len(text)], set(number[len(text) :])))
     return Benchmark(vocabulary, items)
@@ -221,8 +221,9 @@ def latent_space(encoded: DataFrame, benchmark: Benchmark, weights: np.ndarray,
     for row in encoded.mapInArrow(multiply, shape).repartition("term").mapInArrow(add, shape).toLocalIterator():
         product[row["term"]] = np.frombuffer(row["row"], np.float32)
     product *= weights[:, None]
-    own = np.zeros((len(benchmark.items), size))
-    for number, item in enumerate(benchmark.items):
+    compared = [item for item in benchmark.items if len(item.terms) >= LEAST_WORDS]
+    own = np.zeros((len(compared), size))
+    for number, item in enumerate(compared):
         np.add.at(own[number], item.terms, weights[item.terms])
     own = own.T @ (own @ test)
     product += own * (np.linalg.norm(product) / max(np.linalg.norm(own), 1e-9) if product.any() else 1.0)
@@ -328,7 +329,8 @@ MATCHES = "doc_id long, item_id long, cosine double, common_share double, answer
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id and item_id of each benchmark item that a document holds, with the three measures.
 
-    Null and empty texts match nothing, nor do items of fewer than eight words.
+    Null and empty texts match nothing. Items of fewer than eight words match
+    verbatim copies only.
     Repeated documents give repeated matches. Empty tables give an empty
     result. Columns other than doc_id and text are not read.
     """
@@ -345,7 +347,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     shapes: dict[tuple[int, int], list[int]] = {}
     for number, item in enumerate(items.items):
-        shapes.setdefault(window_shape(len(item.terms)), []).append(number)
+        if len(item.terms) >= LEAST_WORDS:
+            shapes.setdefault(window_shape(len(item.terms)), []).append(number)
     shapes = {shape: np.array(numbers) for shape, numbers in shapes.items()}
     verbatim = VerbatimSearch(items.items, weights)
 
@@ -354,10 +357,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             best: dict[tuple[int, int], tuple] = {}
             for t, i, start in verbatim.find(texts):
                 length = len(items.items[i].terms)
-                answer = items.items[i].answer_share(texts[t][max(0, start - length) : start + 2 * length])
-                if answer >= max(LEAST_ANSWER, best.get((t, i), (0, 0, 0))[2]):
+                least, margin = (LEAST_ANSWER, length) if length >= LEAST_WORDS else (1.0, PASSAGE)
+                answer = items.items[i].answer_share(texts[t][max(0, start - margin) : start + length + margin])
+                if answer >= max(least, best.get((t, i), (0, 0, 0))[2]):
                     best[t, i] = (1.0, 1.0, answer)
-            for t, i, start, end, cosine in similar_windows(texts, table, shapes, wanted):
+            for t, i, start, end, cosine in similar_windows(texts, table, shapes, wanted) if shapes else ():
                 if (t, i) in best and best[t, i][1] >= 0.999:
                     continue
                 sought = items.items[i]
