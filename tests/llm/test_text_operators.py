@@ -115,6 +115,13 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
     assert [(r["fingerprint"], r["component_id"]) for r in found] == [(f"{p:016x}", g) for p, g in zip(prints, group)]
 
 
+def test_one_row_of_each_group_stays_without_or_with_repeated_ids(spark):
+    one, two, three, four = (prose(i, 60) for i in range(4))
+    rows = [(None, one, "a"), (None, two, "a"), (5, two, "a"), (7, three, "a"), (7, three, "a"), (7, three, "b"), (7, four, "a"), (None, None, None)]
+    kept = fuzzy_hash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == sorted([(0, one), (5, two), (7, three), (7, four), (0, "")])
+
+
 def test_fuzzy_keys_miss_no_pair():
     rng = np.random.default_rng(1)
     values = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)

@@ -241,7 +241,13 @@ def near_duplicate_report(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` without near copies: of each group the row with the smallest id stays."""
-    groups = near_duplicate_groups(docs, shingle, distance)
-    heads = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(heads, "doc_id", "left_semi")
+    """``docs`` without near copies: of each group one row stays, that with the smallest id.
+
+    Rows without an id come last. Rows that share an id are told apart by the
+    hash of the whole row; of rows equal in every column any one stays.
+    """
+    plain = [F.col(f"`{f.name}`") for f in docs.schema.fields if "map<" not in f.dataType.simpleString()]
+    rows = docs.withColumn("_identity", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*plain).alias("hash")))
+    groups = near_duplicate_groups(rows, shingle, distance, doc_id="_identity")
+    heads = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_identity")).distinct()
+    return rows.join(heads, "_identity", "left_semi").dropDuplicates(["_identity"]).select(*[F.col(f"`{c}`") for c in docs.columns])
