@@ -267,3 +267,9 @@ def test_languages_of_held_out_documents(spark, small_dir, odd_documents):
     odd = {r["doc_id"]: r for r in language_id.document_languages(odd_documents).collect()}
     assert {odd[i]["lang_pred"] for i in (2, 3, 4)} == {"und"} and all(0 <= r["score"] <= 1 for r in odd.values())
     assert language_id.document_languages(odd_documents.limit(0)).count() == 0
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(i, prose(i, 5), "en") for i in range(6000)] + [(6000 + i, "слово и дело", "ru") for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.fit_languages(docs, rows=20).languages == ["en", "ru"]

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 64
@@ -23,6 +23,8 @@ UNITS = 8
 LETTER = re.compile(r"[^\W\d_]")
 #: Windows that pass through the network together.
 BATCH = 4096
+#: Training documents of each language, however many languages there are.
+LEAST_SAMPLE = 20
 
 
 @dataclass
@@ -174,17 +176,24 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", rows: int = 2000) -> LanguageModel:
-    """Train on about ``rows`` labelled documents, chosen by a hash of ``key``.
+    """Train on about ``rows`` labelled documents, as many of each language, chosen by a hash of ``key`` and text.
 
     The sample is bounded because the model is tiny; only a crop of up to 2,048
-    characters of each sampled text reaches the driver. Rows without text or
-    language are not used.
+    characters of each sampled text reaches the driver. Every language has at
+    least one document in it, and about ``LEAST_SAMPLE`` if there are so many.
+    Rows without text or language are not used.
     """
     usable = docs.filter(F.col(lang).isNotNull() & (F.length(text) > 0))
-    every = max(1, usable.count() // rows)
+    ticket = F.xxhash64(F.lit(1), key, text)
+    counts = usable.groupBy(F.col(lang).alias("_lang")).agg(F.count("*").alias("_n"), F.min(ticket).alias("_least"))
+    each = F.greatest(F.lit(rows) / F.count("*").over(Window.partitionBy(F.lit(0))), F.lit(LEAST_SAMPLE))
+    shares = counts.select("_lang", "_least", F.greatest(F.floor(F.col("_n") / each), F.lit(1)).alias("_every"))
     room = F.greatest(F.length(text) - 2048, F.lit(0)) + 1
     crop = F.substring(F.col(text), F.pmod(F.xxhash64(key), room).cast("int") + 1, F.lit(2048))
-    sample = usable.filter(F.pmod(F.xxhash64(F.lit(1), key), F.lit(every)) == 0).select(crop.alias("t"), F.col(lang).alias("l")).toPandas()
+    drawn = usable.join(F.broadcast(shares), F.col(lang) == F.col("_lang"))
+    drawn = drawn.filter((F.pmod(ticket, F.col("_every")) == 0) | (ticket == F.col("_least")))
+    # Equal rows share a ticket and count once, so that they can't swell the sample.
+    sample = drawn.select(ticket.alias("k"), crop.alias("t"), F.col(lang).alias("l")).distinct().drop("k").toPandas()
     languages = sorted(sample["l"].unique())
     if not languages:
         return LanguageModel([], None)
