@@ -31,8 +31,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Nine tenths of the tokens, dealt to length classes, languages and sources by weight."""
-    return mixing.corpus_mix(docs).select(*docs.columns)
+    """Nine tenths of the tokens, dealt to length classes, languages and sources by weight.
+
+    Scarce kinds of text are repeated; ``epoch`` tells the repeats of a document apart.
+    """
+    return mixing.corpus_mix(docs, epochs=mixing.EPOCHS)
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
-from visitlens.llm import mixing, permutation_index, sharding
+from visitlens.llm import jobs, mixing, permutation_index, sharding
 
 
 def test_shards_are_sorted_equal_and_gapless(spark):
@@ -64,6 +64,14 @@ def test_leaves_keep_the_longest_prefix_within_budget(spark, odd_documents):
     assert mixing.corpus_mix(odd_documents.limit(0)).count() == 0
 
 
+def test_scarce_lengths_reach_their_weights(spark, small_dir):
+    found = jobs.corpus_mix(spark, small_dir).toPandas()
+    kind = np.where(found["chars"] >= 8000, "long", np.where(found["chars"] >= 1000, "medium", "short"))
+    shares = found["tokens"].groupby(kind).sum() / found["tokens"].sum()
+    # Leaves of few, long documents stop a little short of their budgets.
+    assert all(abs(shares[name] - wanted) < 0.05 for name, wanted in {"long": 0.4, "medium": 0.4, "short": 0.2}.items())
+
+
 def test_neighbours_of_few_vectors_are_exact(spark):
     rng = np.random.default_rng(3)
     data = rng.standard_normal((400, 8)).round(3)

@@ -22,6 +22,8 @@ from visitlens.llm.storage import stored
 
 #: Buckets of the seeded order in each leaf and epoch.
 BUCKETS = 4096
+#: Times that a training corpus may repeat a document, so that scarce kinds of text reach their weights.
+EPOCHS = 4
 
 
 def word_count(text: str = "text") -> Column:
