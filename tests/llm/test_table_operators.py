@@ -49,7 +49,7 @@ def test_leaves_keep_the_longest_prefix_within_budget(spark, odd_documents):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     tree = {"source": F.col("source")}
     for epochs, share in ((1, 0.4), (3, 1.6)):
-        found = mixing.mix_documents(docs, tree, {"source": {"hot": 0.5}}, share, epochs).collect()
+        found = mixing.mix_documents(docs, tree, {"source": {"hot": 0.5}}, share, epochs, tokens=F.size(F.split("text", " "))).collect()
         assert len({(r["doc_id"], r["epoch"]) for r in found}) == len(found)
         words = {i: len(t.split(" ")) for i, t, _ in rows}
         taken, total = Counter(), Counter()
@@ -64,6 +64,12 @@ def test_leaves_keep_the_longest_prefix_within_budget(spark, odd_documents):
     assert mixing.corpus_mix(odd_documents.limit(0)).count() == 0
 
 
+def test_tokens_grow_with_texts_without_spaces(spark):
+    texts = ["言葉" * 600, "\n".join(["word"] * 720), "word " * 720, "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").orderBy("doc_id")
+    assert [r[0] for r in rows.select(mixing.token_count()).collect()] == [900, 900, 900, 1, 1]
+
+
 def test_scarce_lengths_reach_their_weights(spark, small_dir):
     found = jobs.corpus_mix(spark, small_dir).toPandas()
     kind = np.where(found["chars"] >= 8000, "long", np.where(found["chars"] >= 1000, "medium", "short"))

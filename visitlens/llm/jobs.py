@@ -70,7 +70,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that a mixture by length class, language and source keeps."""
     chosen = mixing.corpus_mix(read(spark, folder, "documents"), epochs=mixing.EPOCHS)
-    return chosen.select("doc_id", "lang", "source", "epoch", mixing.word_count().alias("tokens"), F.length("text").alias("chars"))
+    return chosen.select("doc_id", "lang", "source", "epoch", mixing.token_count().alias("tokens"), F.length("text").alias("chars"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

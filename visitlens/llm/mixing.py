@@ -24,12 +24,13 @@ from visitlens.llm.storage import stored
 BUCKETS = 4096
 #: Times that a training corpus may repeat a document, so that scarce kinds of text reach their weights.
 EPOCHS = 4
+#: Bytes of text that make a token, about as byte-level tokenizers cut them.
+TOKEN_BYTES = 4
 
 
-def word_count(text: str = "text") -> Column:
-    """Words between single spaces, one at least: a steady stand-in for tokens."""
-    value = F.coalesce(F.col(text), F.lit(""))
-    return (F.length(value) - F.length(F.replace(value, F.lit(" "), F.lit(""))) + 1).cast("long")
+def token_count(text: str = "text") -> Column:
+    """Tokens by size, one at least: UTF-8 bytes over ``TOKEN_BYTES``, which fits scripts with and without spaces."""
+    return F.greatest(F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / TOKEN_BYTES), F.lit(1)).cast("long")
 
 
 def _weight(column: Column, weights: Mapping[str, float]) -> Column:
@@ -109,7 +110,7 @@ def mix_documents(
     by_level = {f"_level{i}": weights.get(name, {}) for i, name in enumerate(tree)}
     names = list(levels)
     plain = [F.col(f"`{f.name}`") for f in docs.schema.fields if "map<" not in f.dataType.simpleString()]
-    rows = docs.withColumns(levels | {"_tokens": word_count() if tokens is None else tokens, "_row": F.xxhash64(*plain)})
+    rows = docs.withColumns(levels | {"_tokens": token_count() if tokens is None else tokens, "_row": F.xxhash64(*plain)})
     ticket = F.xxhash64(F.lit(seed), F.col("_epoch"), F.col(doc_id), F.col("_row"))
     sizes = stored(rows.select(*names, doc_id, "_row", "_tokens"), "mixing-sizes")
 
