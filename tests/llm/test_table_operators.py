@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -35,6 +36,13 @@ def test_shards_of_odd_tables(spark, odd_documents):
     assert sharding.shard_documents(odd_documents.limit(0)).count() == 0
 
 
+def test_shard_plan_tells_where_the_documents_are(spark):
+    rows = [(i % 5, prose(i, 20), f"s{i % 7}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    placed = {(r["shard"], r["slot"]): (r["doc_id"], zlib.crc32(r["text"].encode())) for r in sharding.shard_documents(docs, shards=4).collect()}
+    assert placed == {(r["shard"], r["slot"]): (r["doc_id"], r["text_crc32"]) for r in sharding.shard_plan(docs, shards=4).collect()}
+
+
 def test_short_leaves_pass_their_budget_to_siblings_first(spark):
     leaves = [("a", "x", 10), ("a", "y", 1000), ("b", "x", 400), ("b", "y", 600)]
     budgets = mixing.leaf_budgets(spark.createDataFrame(leaves, "d string, s string, tokens long"), ["d", "s"], {"d": {"a": 3.0}}, 0.5, 1)

@@ -154,17 +154,11 @@ def shard_documents(docs: DataFrame, shards: int = 16, key: str = "doc_id", text
 
 
 def shard_plan(docs: DataFrame, shards: int = 16) -> DataFrame:
-    """Where each document goes, without moving the texts: doc_id, size, checksum, shard and slot."""
-    compact = docs.select(
+    """What each shard holds: doc_id, size and checksum of the texts as they stand there, shard and slot."""
+    return shard_documents(docs, shards).select(
         "doc_id",
         text_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-    )
-    rows = stored(positioned(compact, "doc_id", F.col("size")).drop("_size"), "shard-weights")
-    return placed(rows, find_splitters(rows, shards)).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
