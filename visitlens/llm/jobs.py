@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import (
+    byte_pairs,
     decontamination,
+    filter_audit,
     fuzzy_hash,
     language_id,
     mixing,
@@ -21,6 +23,7 @@ from visitlens.llm import (
     sharding,
     token_records,
     toxicity,
+    whitening,
 )
 
 
@@ -76,3 +79,23 @@ def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document."""
     return language_id.document_languages(read(spark, folder, "documents"))
+
+
+def byte_pair_digests(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
+    """Encode every document by byte pairs, decode it again, and digest both.
+
+    The rank file defaults to the English one in ``TOKENIZER_DIR``.
+    """
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return byte_pairs.encoding_digests(read(spark, folder, "documents"), ranks_file)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove, in every order, per language."""
+    failures = filter_audit.document_failures(read(spark, folder, "documents"))
+    return filter_audit.filter_interactions(failures, read(spark, folder, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their 32 leading components, scaled to unit variance."""
+    return whitening.whiten(read(spark, folder, "embeddings"))
