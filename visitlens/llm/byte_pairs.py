@@ -26,9 +26,9 @@ NO_PAIR = np.iinfo(np.int32).max
 EMPTY = np.uint64(2**64 - 1)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of the widest matrix rows; longer pieces merge one by one. Cells of a matrix, and characters split at once.
-WIDEST, CELLS, CHARACTERS = 256, 1 << 22, 1 << 21
-#: Distinct pieces whose ids a worker remembers, about 150 bytes each.
-REMEMBERED_PIECES = 1_000_000
+WIDEST, CELLS, CHARACTERS = 256, 1 << 19, 1 << 20
+#: Distinct pieces whose ids a worker remembers, about 200 bytes each.
+REMEMBERED_PIECES = 400_000
 
 
 class PairTable:
@@ -236,16 +236,31 @@ def decode(ids: str | Column, ranks_file: str) -> Column:
     return decoded(F.coalesce(ids, F.lit(b"")))
 
 
+def round_trip(text: str | Column, ranks_file: str) -> Column:
+    """A struct of the token ids (``ids``) and the bytes that they decode to (``text``).
+
+    One worker does both, so that only one vocabulary per task is held.
+    """
+
+    @F.arrow_udf("ids binary, text binary")
+    def encoded_and_decoded(texts: pa.Array) -> pa.Array:
+        known = vocabulary(ranks_file)
+        ids = pa.array((ids for group in _groups(texts.to_pylist()) for ids in known.encode(group)), pa.binary())
+        return pa.StructArray.from_arrays([ids, known.decode(ids).cast(pa.binary())], names=["ids", "text"])
+
+    return encoded_and_decoded(F.coalesce(text, F.lit("")))
+
+
 def encoding_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Per document the number of tokens and SHA-256 digests of its ids and of the text decoded from them.
 
     A null text counts as empty. Repeated rows stay, an empty table gives an
     empty result, and columns other than doc_id and text are not read.
     """
-    ids = docs.select("doc_id", encode(F.col("text"), ranks_file).alias("ids"))
-    return ids.select(
+    both = docs.select("doc_id", round_trip(F.col("text"), ranks_file).alias("both"))
+    return both.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks_file), 256).alias("decoded_sha256"),
+        (F.octet_length("both.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("both.ids", 256).alias("ids_sha256"),
+        F.sha2("both.text", 256).alias("decoded_sha256"),
     )
