@@ -47,6 +47,11 @@ def parse_visit_time(c: str | Column) -> Column:
     )
 
 
+def micros(c: str | Column) -> Column:
+    """Microseconds since 1970 of a zone-less timestamp."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), _col(c))
+
+
 def parse_date_only(c: str | Column) -> Column:
     """Parse 'yyyy-M-d' strictly; NULL when the text is not a real date."""
     c = _col(c)

@@ -460,7 +460,7 @@ def upsert_current_visits(spark: SparkSession, root: str) -> DataFrame:
     from visitlens.plans import upsert
 
     s = _store(spark, root)
-    return upsert.upsert(spark, s.visits, _scratch(spark, "current_visits", root)).select(P.row_id)
+    return upsert.upsert(spark, s.visits, _scratch(spark, "current_visits_by_bucket", root)).select(P.row_id)
 
 
 def ordered_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -562,21 +562,24 @@ def quality_run(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, day
 # Streaming monitors
 
 
-def _monitor(spark: SparkSession, root: str, name: str, merge) -> DataFrame | None:
+def _monitor(spark: SparkSession, root: str, name: str, merge, keys: Sequence[str] = ()) -> DataFrame | None:
     from visitlens.streaming import state as st
 
     base = _scratch(spark, name, root)
-    table = st.CommittedState(spark, f"{base}/state")
-    st.run_to_end(st.visit_stream(spark, root), table, merge, f"{base}/checkpoint")
+    table = st.KeyedState(spark, f"{base}/state", keys) if keys else st.CommittedState(spark, f"{base}/state")
+    st.run_to_end(st.visit_stream(spark, root), lambda rows, batch: table.advance(rows, batch, merge), f"{base}/checkpoint")
     return table.current()
 
 
 def stream_drop_exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Stream the extract and pass each record once, dropping recent copies."""
-    from visitlens.streaming import monitors
+    from visitlens.streaming import copies
+    from visitlens.streaming import state as st
 
-    cur = _monitor(spark, root, "stream_copies", monitors.merge_copies(P.source_fields))
-    return monitors.passed_rows(cur)
+    base = _scratch(spark, "passed_rows", root)
+    copy_filter = copies.CopyFilter(spark, base)
+    st.run_to_end(st.visit_stream(spark, root), copy_filter.add, f"{base}/checkpoint")
+    return copy_filter.passed().select(P.row_id)
 
 
 def stream_hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -600,7 +603,7 @@ def stream_new_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Per visit key seen twice or more: when it became duplicated."""
     from visitlens.streaming import monitors
 
-    cur = _monitor(spark, root, "stream_dup_keys", monitors.merge_first_two())
+    cur = _monitor(spark, root, "duplicated_keys", monitors.merge_first_two(), P.key)
     return monitors.duplicate_key_report(cur)
 
 

@@ -1,27 +1,28 @@
-"""A stored current-visits table, merged version by version."""
+"""A stored current-visits table, of which a merge rewrites only the buckets it touches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlens.operators import history
-from visitlens.plans import tables
+from visitlens.plans.buckets import BUCKETS, BucketedTable
 from visitlens.profile import DEFAULT_PROFILE, Profile
 
 
-def upsert(spark: SparkSession, incoming: DataFrame, base: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def upsert(
+    spark: SparkSession, incoming: DataFrame, base: str, profile: Profile = DEFAULT_PROFILE, buckets: int = BUCKETS
+) -> DataFrame:
     """Merge rows into the table at ``base`` and return the new current table.
 
     The merge keeps the newest received version per (visit key, facility);
     it is commutative and idempotent, so a restarted or repeated merge gives
-    the same table. Each merge writes a new version and then commits it.
+    the same table.
     """
-    done = tables.latest_commit(spark, base)
-    if done is None:
-        merged = history.current_versions(incoming, profile)
-    else:
-        merged = history.merge_current(spark.read.parquet(done["path"]), incoming, profile)
-    version = tables.new_version()
-    path = tables.write_version(merged, base, version)
-    tables.commit(spark, base, version, path=path)
-    return spark.read.parquet(path)
+
+    def newest(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+        return history.current_versions(rows, profile) if stored is None else history.merge_current(stored, rows, profile)
+
+    table = BucketedTable(spark, base, history.store_key(profile), buckets)
+    table.merge(incoming, newest)
+    current = table.read()
+    return incoming.limit(0) if current is None else current

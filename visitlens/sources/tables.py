@@ -22,17 +22,19 @@ FILES = "extract_files"
 
 @dataclass(frozen=True)
 class VisitStore:
-    """The tables of one visit store under ``root``."""
+    """The tables of one visit store under ``root``; ``loaded`` are visits that came later."""
 
     spark: SparkSession
     root: str
+    loaded: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
 
     @property
     def visits(self) -> DataFrame:
-        return self.table(VISITS)
+        earlier = self.table(VISITS)
+        return earlier if self.loaded is None else earlier.unionByName(self.loaded)
 
     @property
     def policies(self) -> DataFrame:

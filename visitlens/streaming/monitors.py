@@ -1,5 +1,4 @@
-"""Live feed monitors: exact-copy filtering, hourly arrivals, feed sessions
-and newly duplicated keys.
+"""Live feed monitors: hourly arrivals, feed sessions and newly duplicated keys.
 
 Every monitor's merge is exact whatever order rows arrive in: state is
 merged with partial aggregates (counts add up, earliest rows are minima,
@@ -13,21 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.functions.expressions import fingerprint, is_filled, percent
+from visitlens.functions.expressions import is_filled, micros, percent
 from visitlens.profile import DEFAULT_PROFILE, Profile
 
-EPOCH = "1970-01-01 00:00:00"
-DAY_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
 
 
-def _micros(col: str):
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(col))
-
-
 def _hour(col: str):
     """The start of the hour, without a detour through the session's time zone."""
-    return F.timestamp_add("MICROSECOND", -F.pmod(_micros(col), F.lit(HOUR_MICROS)), F.col(col))
+    return F.timestamp_add("MICROSECOND", -F.pmod(micros(col), F.lit(HOUR_MICROS)), F.col(col))
 
 
 # Hourly arrivals: counts add up.
@@ -90,9 +83,10 @@ def merge_sessions(profile: Profile = DEFAULT_PROFILE):
     p = profile
 
     def merge(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-        points = batch.groupBy(p.facility, F.col(p.received_at).alias("session_start")).agg(
-            F.count(F.lit(1)).alias("rows")
-        ).withColumn("session_end", F.col("session_start"))
+        # An hour is shorter than the gap, so rows of one hour always share a session.
+        points = batch.groupBy(p.facility, _hour(p.received_at).alias("_hour")).agg(
+            F.min(p.received_at).alias("session_start"), F.max(p.received_at).alias("session_end"), F.count(F.lit(1)).alias("rows")
+        ).drop("_hour")
         both = points if state is None else state.unionByName(points)
         return sessions_of(both, p)
 
@@ -145,33 +139,6 @@ def duplicate_key_report(state: DataFrame, profile: Profile = DEFAULT_PROFILE) -
     )
 
 
-# Exact copies: pass a row unless a copy arrived within the previous 30 days.
-
-COPY_WINDOW_DAYS = 30
-
-
-def merge_copies(fields: Sequence[str], profile: Profile = DEFAULT_PROFILE):
-    """State: row id, digest and arrival of every row.
-
-    Whether a row passes is decided when the state is read, so an earlier copy
-    that comes in a later batch still counts.
-    """
-    p = profile
-
-    def merge(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch.select(p.row_id, fingerprint(fields).alias("_fp"), _micros(p.received_at).alias("_us"))
-        return rows if state is None else state.unionByName(rows)
-
-    return merge
-
-
-def passed_rows(state: DataFrame, profile: Profile = DEFAULT_PROFILE, days: int = COPY_WINDOW_DAYS) -> DataFrame:
-    """Ids of rows without an earlier copy in the ``days`` before their arrival."""
-    before = F.lag("_us").over(Window.partitionBy("_fp").orderBy("_us", profile.row_id))
-    fresh = before.isNull() | (F.col("_us") - before > days * DAY_MICROS)
-    return state.withColumn("_fresh", fresh).filter("_fresh").select(profile.row_id)
-
-
 # Reference statements (DuckDB) of the monitors' final results.
 
 NEW_DUPLICATE_KEYS_SQL = """

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.plans import tables
+from visitlens.plans.buckets import BucketedTable
 
 
 class CommittedState:
@@ -40,6 +41,18 @@ class CommittedState:
         tables.commit(self.spark, self.base, version, path=path, batch_id=int(batch_id))
 
 
+class KeyedState(BucketedTable):
+    """A state table by key, of which a micro-batch rewrites only the buckets of its own keys."""
+
+    def current(self) -> DataFrame | None:
+        return self.read()
+
+    def advance(self, batch: DataFrame, batch_id: int, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        commits = tables.read_commits(self.spark, self.base)
+        if commits is None or commits.filter(F.col("batch_id") == batch_id).isEmpty():
+            self.merge(batch, merge, batch_id=batch_id)
+
+
 def visit_stream(spark: SparkSession, root: str, table: str = "visit_extract", files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the store's visit rows (new files are picked up as they land).
 
@@ -55,11 +68,11 @@ def visit_stream(spark: SparkSession, root: str, table: str = "visit_extract", f
     return reader.parquet(path)
 
 
-def run_to_end(stream: DataFrame, state: CommittedState, merge, checkpoint: str) -> None:
-    """Process everything available now, then stop (restartable)."""
+def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand everything available now to ``handle(rows, batch_id)``, then stop (restartable)."""
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: state.advance(df, bid, merge))
+        .foreachBatch(handle)
         .trigger(availableNow=True)
         .start()
     )
