@@ -49,9 +49,14 @@ def unescape(text: str) -> str:
 
 @dataclass
 class PartVisitor:
-    """Visits the parts of one turn and gathers its flat text and attachments."""
+    """Visits the parts of one turn and gathers its flat text and attachments.
+
+    Texts that follow one another are escaped as one, since a control string
+    may be cut over several parts.
+    """
 
     first_attachment: int = 0
+    texts: list[str] = field(default_factory=list)
     content: list[str] = field(default_factory=list)
     attachments: list[dict] = field(default_factory=list)
 
@@ -61,12 +66,17 @@ class PartVisitor:
         visit(part)
 
     def visit_text(self, part: dict) -> None:
-        self.content.append(escape(part["text"] or ""))
+        self.texts.append(part["text"] or "")
+
+    def end_text(self) -> None:
+        self.content.append(escape("".join(self.texts)))
+        self.texts = []
 
     def visit_attachment(self, part: dict) -> None:
         kind = part["type"]
         if kind not in EXPANDED_TOKENS:
             raise ValueError(f"unknown content part: {kind}")
+        self.end_text()
         placeholder = f"<|{kind}:{self.first_attachment + len(self.attachments)}|>"
         tokens = EXPANDED_TOKENS[kind] if part["tokens"] is None else part["tokens"]
         self.content.append(placeholder)
@@ -78,6 +88,7 @@ def format_turn(role: str, parts: list[dict], first_attachment: int = 0) -> tupl
     visitor = PartVisitor(first_attachment)
     for part in parts:
         visitor.visit(part)
+    visitor.end_text()
     head = f"{TURN}{escape(role)}\n"
     content = "".join(visitor.content)
     start = len(head)
@@ -98,7 +109,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     ``turns`` has conv_id, turn, role and either ``parts`` or ``text``; a null
     text is empty, a null role is an empty role, null turns come first, and
     turns with equal numbers are ordered by role and text. Line breaks in a
-    role become spaces. Repeated rows stay. The result is partitioned by
+    role become spaces. Repeated rows stay. A part of an unknown type stops the
+    job with ValueError, since its content can't be placed. The result is partitioned by
     conversation and sorted by (conv_id, position).
     """
     if "parts" in turns.columns:

@@ -9,18 +9,18 @@ to the tasks inside their closure.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 64
 UNITS = 8
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: Windows that pass through the network together.
 BATCH = 4096
 #: Training documents of each language, however many languages there are.

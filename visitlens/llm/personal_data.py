@@ -32,6 +32,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 URL_REST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+(?::[0-9]+)?(?:[/?#][^\s<>\"'|]*)?")
 ACCOUNT_REST = re.compile(r"(?:\s?(?:no|nr|number|nummer)\.?)?[\s:#=]{1,3}([A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){11,30}|[0-9]{6,18})(?![A-Za-z0-9])")
+#: Characters of the shortest international account number.
+LEAST_IBAN = 15
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -64,9 +66,17 @@ def _account(text: str, start: int, end: int) -> tuple[int, int] | None:
     if start and text[start - 1].isalnum():
         return None
     rest = ACCOUNT_REST.match(text, end)
-    if not rest or (rest[1][0].isalpha() and not passes_mod97(rest[1])):
+    if not rest:
         return None
-    return rest.span(1)
+    start, end = rest.span(1)
+    if text[start].isdigit():
+        return start, end
+    # The match may run on into the words that follow: drop them one by one.
+    while end - start >= LEAST_IBAN:
+        if passes_mod97(text[start:end]):
+            return start, end
+        end = text.rfind(" ", start, end)
+    return None
 
 
 def _anchors():
