@@ -7,27 +7,34 @@ Each stage reads what the one before it wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitlens.llm import decontamination, fuzzy_hash, mixing, sharding, toxicity
 from visitlens.llm.jobs import read
 from visitlens.llm.storage import stored
 
 
+def own_columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{name}`") for name in docs.columns]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely acceptable than not, by a model fitted to the labelled ones."""
     model = toxicity.fit_severity(docs, read(spark, sf_dir, "labels"))
-    return toxicity.grade_severity(docs, model).filter("toxic_chance < 0.5").select(*docs.columns)
+    # The whole row travels as one column, so that its own columns may have any name.
+    rows = toxicity.grade_severity(docs.select("text", F.struct(*own_columns(docs)).alias("row")), model)
+    return rows.filter("toxic_chance < 0.5").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
-    return fuzzy_hash.drop_near_duplicates(docs).select(*docs.columns)
+    return fuzzy_hash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return decontamination.drop_contaminated(docs, read(spark, sf_dir, "benchmark")).select(*docs.columns)
+    return decontamination.drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
