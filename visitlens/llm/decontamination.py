@@ -5,7 +5,8 @@ the leading right singular vectors of the passage-term matrix. A randomised
 decomposition finds these: each task multiplies its passages with the same
 random test matrix, and only the small products are summed. Each benchmark item
 is compared with windows of about its own length, so that the words around a
-short copy can't hide it. Windows whose cosine with the item is high are
+short copy can't hide it. Places around which too few of an item's words occur
+for the order check below are left out at once. Windows whose cosine with the item is high are
 candidates, and so is every place where the item stands word for word. A
 candidate counts when the item's words also appear there in order (longest
 common subsequence), and so do the words of its answer, which tells a
@@ -165,11 +166,9 @@ def term_weights(encoded: DataFrame, benchmark: Benchmark, dtype: str) -> np.nda
         for _, texts in _chunks(batches, dtype):
             terms, part, first = _parts(texts)
             total[0] += first[-1]
-            for start in range(0, int(first[-1]), 1024):
-                low, high = np.searchsorted(part, [start, start + 1024])
-                seen = np.zeros((min(1024, first[-1] - start), size), bool)
-                seen[part[low:high] - start, terms[low:high]] = True
-                total[1:] += seen[:, 1:].sum(axis=0)
+            seen = np.sort(part[terms > 0] * size + terms[terms > 0])
+            seen = seen[np.diff(seen, prepend=-1) > 0]
+            total += np.bincount(seen % size, minlength=size)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["term", "n"])
 
@@ -221,11 +220,10 @@ def latent_space(encoded: DataFrame, benchmark: Benchmark, weights: np.ndarray,
     for row in encoded.mapInArrow(multiply, shape).repartition("term").mapInArrow(add, shape).toLocalIterator():
         product[row["term"]] = np.frombuffer(row["row"], np.float32)
     product *= weights[:, None]
-    compared = [item for item in benchmark.items if len(item.terms) >= LEAST_WORDS]
-    own = np.zeros((len(compared), size))
-    for number, item in enumerate(compared):
-        np.add.at(own[number], item.terms, weights[item.terms])
-    own = own.T @ (own @ test)
+    own = np.zeros(product.shape)
+    for item in benchmark.items:
+        if len(item.terms) >= LEAST_WORDS:
+            np.add.at(own, item.terms, weights[item.terms, None] * (weights[item.terms] @ test[item.terms]))
     product += own * (np.linalg.norm(product) / max(np.linalg.norm(own), 1e-9) if product.any() else 1.0)
     basis, _ = np.linalg.qr(product)
     # The small matrix that acts on the basis as the whole one does; its eigenvectors order the directions.
@@ -242,12 +240,51 @@ def window_shape(length: int) -> tuple[int, int]:
     return step, 3 if length < 4 * step else 4
 
 
-def _paired(parts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums over parts twice as long, and the first such part of every text."""
-    counts = (np.diff(first) + 1) // 2
-    begin = np.cumsum([0, *counts])
-    starts = np.repeat(first[:-1] - 2 * begin[:-1], counts) + 2 * np.arange(begin[-1])
-    return np.add.reduceat(parts, starts, axis=1) if len(starts) else parts, begin
+class WordCounts:
+    """Finds the places around which an item could stand, for items compared in windows of ``steps`` times ``step`` words.
+
+    Of an item that stands there in order, a known share of the words must
+    occur within reach. Function words count as present everywhere.
+    """
+
+    def __init__(self, items: list[Item], weights: np.ndarray, step: int, steps: int):
+        self.step, self.width, self.block, self.items = step, step * steps, 4 * step, len(items)
+        # A window is looked at with as many words on both sides as its item has.
+        margin = max(len(item.terms) for item in items)
+        self.before, self.after = -(-margin // self.block), (self.width + margin) // self.block + 1
+        held = [[t for t in set(item.terms) if weights[t] > 0] for item in items]
+        terms = np.array([t for own in held for t in own], int)
+        order = terms.argsort(kind="stable")
+        self.holders = np.repeat(np.arange(len(items)), [len(own) for own in held])[order]
+        self.first = np.searchsorted(terms[order], np.arange(len(weights) + 1))
+        common = [sum(weights[t] == 0 for t in item.terms) for item in items]
+        self.needed = np.array([np.ceil(LEAST_COMMON * len(i.terms) - 1e-6) - c for i, c in zip(items, common)])
+
+    def blocks(self, terms: np.ndarray) -> np.ndarray:
+        """For every block of the text, whether a window that starts in it can belong to an item."""
+        count = -(-len(terms) // self.block)
+        times = self.first[terms + 1] - self.first[terms]
+        known = np.flatnonzero(times)
+        times = times[known]
+        begin = np.cumsum(times) - times
+        holder = self.holders[np.repeat(self.first[terms[known]] - begin, times) + np.arange(times.sum())]
+        cells = np.repeat(known // self.block, times) * self.items + holder
+        found = np.bincount(cells, minlength=count * self.items).reshape(count, self.items)
+        upto = np.pad(found, ((self.before + 1, self.after), (0, 0))).cumsum(axis=0, dtype=np.int32)
+        return (upto[self.before + self.after + 1 :] - upto[:count] >= self.needed).any(axis=1)
+
+    def passages(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int]]:
+        """(text, start, end) of the stretches to search, with starts in whole steps."""
+        first = np.cumsum([0, *map(len, texts)])
+        open_ = np.pad(self.blocks(np.concatenate(texts).astype(int)).astype(int), 1)
+        starts, ends = (np.flatnonzero(np.diff(open_) == way) * self.block for way in (1, -1))
+        for start, end in zip(starts.tolist(), ends.tolist()):
+            low, high = np.searchsorted(first, [start, end], side="right")
+            for text in range(max(0, int(low) - 1), min(int(high), len(texts))):
+                begin = max(0, start - int(first[text])) // self.step * self.step
+                stop = min(len(texts[text]), end - int(first[text]) + self.width)
+                if begin < stop:
+                    yield text, begin, stop
 
 
 def _windows(parts: np.ndarray, first: np.ndarray, steps: int) -> np.ndarray:
@@ -262,27 +299,45 @@ def _windows(parts: np.ndarray, first: np.ndarray, steps: int) -> np.ndarray:
     return sums
 
 
-def similar_windows(
-    texts: list[np.ndarray], table: np.ndarray, shapes: dict[tuple[int, int], np.ndarray], wanted: np.ndarray
-) -> Iterator[tuple[int, int, int, int, float]]:
-    """(text, item, start, end, cosine) of the windows near an item; ``shapes`` has the items of each window shape."""
-    step = min(shapes)[0]
-    terms, part, first = _parts(texts, step)
-    known = table.any(axis=0)[terms]
-    parts = _group_sums(table, terms[known], part[known], int(first[-1]))
-    for wide, steps in sorted(shapes):
-        while step < wide:
-            parts, first = _paired(parts, first)
-            step *= 2
-        numbers = shapes[wide, steps]
-        windows, sought = _windows(parts, first, steps), wanted[numbers]
-        several = max(1, COSINES // len(numbers))
-        for low in range(0, windows.shape[1], several):
-            cosines = sought @ windows[:, low : low + several]
-            item, at = np.nonzero(cosines >= LEAST_COSINE)
-            text = np.searchsorted(first, at + low, side="right") - 1
-            start = (at + low - first[text]) * step
-            yield from zip(text.tolist(), numbers[item].tolist(), start.tolist(), (start + steps * step).tolist(), cosines[item, at].tolist())
+class SimilarWindows:
+    """Finds windows whose latent vector is near an item's."""
+
+    def __init__(self, items: list[Item], weights: np.ndarray, table: np.ndarray):
+        self.table = table
+        self.wanted = np.array([table[:, item.terms].sum(axis=1) for item in items])
+        self.wanted /= np.linalg.norm(self.wanted, axis=1, keepdims=True) + 1e-9
+        shapes: dict[int, dict[int, list[int]]] = {}
+        for number, item in enumerate(items):
+            if len(item.terms) >= LEAST_WORDS:
+                step, steps = window_shape(len(item.terms))
+                shapes.setdefault(step, {}).setdefault(steps, []).append(number)
+        self.groups = []
+        for step, by_steps in shapes.items():
+            several = max(1, COSINES * 4 * step // CHUNK)
+            for steps, numbers in by_steps.items():
+                for part in (numbers[low : low + several] for low in range(0, len(numbers), several)):
+                    self.groups.append((steps, np.array(part), WordCounts([items[n] for n in part], weights, step, steps)))
+
+    def find(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int, float]]:
+        """(text, item, start, end, cosine) of the windows near an item."""
+        for steps, numbers, counts in self.groups:
+            passages = list(counts.passages(texts))
+            if not passages:
+                continue
+            step = counts.step
+            terms, part, first = _parts([texts[text][start:end] for text, start, end in passages], step)
+            known = self.table.any(axis=0)[terms]
+            windows = _windows(_group_sums(self.table, terms[known], part[known], int(first[-1])), first, steps)
+            sought = self.wanted[numbers]
+            several = max(1, COSINES // len(numbers))
+            for low in range(0, windows.shape[1], several):
+                cosines = sought @ windows[:, low : low + several]
+                item, at = np.nonzero(cosines >= LEAST_COSINE)
+                passage = np.searchsorted(first, at + low, side="right") - 1
+                place = (at + low - first[passage]) * step
+                for p, i, offset, cosine in zip(passage.tolist(), numbers[item].tolist(), place.tolist(), cosines[item, at].tolist()):
+                    text, start, _ = passages[p]
+                    yield text, i, start + offset, start + offset + steps * step, cosine
 
 
 def _run_keys(terms: np.ndarray, length: int) -> np.ndarray:
@@ -342,14 +397,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     encoded = stored(texts.mapInArrow(_encoder(items.vocabulary), "doc_id long, terms binary"), "passage-terms")
     weights = term_weights(encoded, items, dtype)
     table = np.ascontiguousarray((latent_space(encoded, items, weights, dtype) * weights[:, None]).T)
-    wanted = np.array([table[:, item.terms].sum(axis=1) for item in items.items])
-    wanted /= np.linalg.norm(wanted, axis=1, keepdims=True) + 1e-9
-
-    shapes: dict[tuple[int, int], list[int]] = {}
-    for number, item in enumerate(items.items):
-        if len(item.terms) >= LEAST_WORDS:
-            shapes.setdefault(window_shape(len(item.terms)), []).append(number)
-    shapes = {shape: np.array(numbers) for shape, numbers in shapes.items()}
+    similar = SimilarWindows(items.items, weights, table)
     verbatim = VerbatimSearch(items.items, weights)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -361,7 +409,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 answer = items.items[i].answer_share(texts[t][max(0, start - margin) : start + length + margin])
                 if answer >= max(least, best.get((t, i), (0, 0, 0))[2]):
                     best[t, i] = (1.0, 1.0, answer)
-            for t, i, start, end, cosine in similar_windows(texts, table, shapes, wanted) if shapes else ():
+            for t, i, start, end, cosine in similar.find(texts):
                 if (t, i) in best and best[t, i][1] >= 0.999:
                     continue
                 sought = items.items[i]
@@ -380,6 +428,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    found = stored(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti")
+    """``docs`` without the rows whose text holds a benchmark item.
+
+    Rows are told apart by the hash of their text, so ids may be null or
+    repeated. Null texts stay, and so does every row if either table is empty.
+    """
+    own = F.xxhash64("text")
+    found = benchmark_matches(docs.select(own.alias("doc_id"), "text"), benchmark)
+    leaked = stored(found.select(F.col("doc_id").alias("_leaked")).distinct(), "contaminated")
+    return docs.join(leaked, own == F.col("_leaked"), "left_anti")
