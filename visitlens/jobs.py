@@ -460,7 +460,7 @@ def upsert_current_visits(spark: SparkSession, root: str) -> DataFrame:
     from visitlens.plans import upsert
 
     s = _store(spark, root)
-    return upsert.upsert(spark, s.visits, _scratch(spark, "current_visits_by_bucket", root)).select(P.row_id)
+    return upsert.upsert(spark, s.visits, _scratch(spark, "current_visit_buckets", root)).select(P.row_id)
 
 
 def ordered_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -603,7 +603,7 @@ def stream_new_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Per visit key seen twice or more: when it became duplicated."""
     from visitlens.streaming import monitors
 
-    cur = _monitor(spark, root, "duplicated_keys", monitors.merge_first_two(), P.key)
+    cur = _monitor(spark, root, "duplicate_key_buckets", monitors.merge_first_two(), P.key)
     return monitors.duplicate_key_report(cur)
 
 
