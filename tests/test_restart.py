@@ -29,9 +29,9 @@ print(json.dumps({
 """
 
 
-def run_application(data: str, folder: str) -> dict:
+def run_application(data: str, folder: str, **settings: str) -> dict:
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    env = os.environ | {"PYTHONPATH": os.pathsep.join([root, os.environ.get("PYTHONPATH", "")])}
+    env = os.environ | {"PYTHONPATH": os.pathsep.join([root, os.environ.get("PYTHONPATH", "")])} | settings
     done = subprocess.run([sys.executable, "-c", APPLICATION, data, folder], env=env, capture_output=True, text=True, check=True)
     return json.loads(done.stdout.splitlines()[-1])
 
@@ -42,6 +42,7 @@ def test_second_application_continues(small_dir, tmp_path):
     assert first == second and first["records"] > 0
 
 
-def test_local_session_needs_no_configured_folder(small_dir):
-    found = run_application(small_dir, "")
+def test_local_session_needs_no_configured_folder(small_dir, tmp_path):
+    # An empty settings folder keeps the machine's own defaults out.
+    found = run_application(small_dir, "", SPARK_CONF_DIR=str(tmp_path))
     assert found["folder"] and found["built"] and found["copies"] > 0
