@@ -676,3 +676,46 @@ def feed_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
 
     s = _store(spark, root)
     return anomaly.feed_anomaly_alerts(s.visits, tier_fields(s.report_fields, 1))
+
+
+# Links between records and changes in what facilities send
+
+
+def probabilistic_duplicate_linkage(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of visit records that may be one visit although their keys differ, with their probability."""
+    from visitlens.operators import linkage
+
+    return linkage.linked_visits(_store(spark, root).visits)
+
+
+def downtime_visit_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Each visit entered by hand during downtime with its row of the regular feed, if it has one."""
+    from visitlens.operators import linkage
+
+    s = _store(spark, root)
+    return linkage.match_entries(s.downtime_visits, s.visits)
+
+
+def fields_missing_together(spark: SparkSession, root: str) -> DataFrame:
+    """Per facility and pair of reported fields: how strongly they go missing on the same visits."""
+    from visitlens.operators import patterns
+
+    s = _store(spark, root)
+    return patterns.fields_missing_together(_clean(s), tier_fields(s.report_fields))
+
+
+def value_mix_change(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Per facility and reported field: how far its values moved between two 30-day periods."""
+    from visitlens.operators import patterns
+
+    s = _store(spark, root)
+    return patterns.value_mix_change(_clean(s), tier_fields(s.report_fields), as_of)
+
+
+def rolling_distinct_patients(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Per facility and day: distinct patients of the period that ends then, from stored daily sketches."""
+    from visitlens.plans.patient_counts import PatientCounts
+
+    counts = PatientCounts(spark, _scratch(spark, "patient_counts", root))
+    counts.add(_store(spark, root).visits)
+    return counts.rolling(days)

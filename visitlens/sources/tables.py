@@ -18,6 +18,7 @@ RACE_LABELS = "race_code_labels"
 REPORT_FIELDS = "report_fields"
 BATCHES = "extract_batches"
 FILES = "extract_files"
+DOWNTIME = "downtime_visits"
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,10 @@ class VisitStore:
     def files(self) -> DataFrame:
         return self.table(FILES)
 
+    @property
+    def downtime_visits(self) -> DataFrame:
+        return self.table(DOWNTIME)
+
 
 def tier_fields(report_fields: DataFrame, tier: int | None = None) -> list[str]:
     """Field names of one tier in position order, or of all tiers, distinct.
