@@ -114,6 +114,9 @@ def test_fields_missing_together(spark):
             spread = sqrt(a * (n - a) * b * (n - b))
             expected[place, x, y] = (n, a, b, both, pytest.approx((n * both - a * b) / spread, abs=6e-5) if spread else None)
     assert {tuple(r[:3]): tuple(r[3:]) for r in got.collect()} == expected
+    # Most tasks get no rows here.
+    few = patterns.fields_missing_together(visits(spark, rows[:2], names).repartition(9), ["a", "c"])
+    assert few.agg({"visits": "sum"}).first()[0] == 2
 
 
 def test_value_mix_change(spark):

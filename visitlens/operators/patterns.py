@@ -42,7 +42,8 @@ def fields_missing_together(visits: DataFrame, fields: Sequence[str], profile: P
                 both = cells.T.astype(float) @ cells.astype(float)
                 facility = None if pd.isna(facility) else facility
                 sums[facility] = sums.get(facility, 0) + both[first, second].astype(np.int64)
-        yield pd.DataFrame({"facility": list(sums), "counts": list(sums.values())}, columns=["facility", "counts"])
+        if sums:
+            yield pd.DataFrame({"facility": list(sums), "counts": list(sums.values())})
 
     cells = [is_blank(F.col(f"`{f}`"), p.placeholders).cast("int").cast("string") for f in names]
     per_task = visits.select(F.col(p.facility).alias("facility"), F.concat(*cells, F.lit("1")).alias("missing")).mapInPandas(
