@@ -532,6 +532,17 @@ def incremental_batch_load(spark: SparkSession, root: str) -> DataFrame:
     return incremental.load_landed_batches(spark, _store(spark, root), _scratch(spark, "visit_store", root))
 
 
+def refresh_reports_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Add landed batches one by one; how each changed the clean visits and completeness of its facilities."""
+    from visitlens.plans.live_reports import LiveReports
+
+    s = _store(spark, root)
+    reports = LiveReports(spark, _scratch(spark, "live_reports", root), s.policies, tier_layout(s.report_fields))
+    reports.start(s.visits)
+    reports.add_landed(s.files)
+    return reports.history()
+
+
 def snapshot_load_or_build(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot of stored and landed visits, built once and reused."""
     from visitlens.plans import snapshot
