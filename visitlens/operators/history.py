@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.expressions import parse_visit_time
 from visitlens.operators import dedup
+from visitlens.operators.segments import with_neighbours
 from visitlens.profile import DEFAULT_PROFILE, Profile
 from visitlens.session import shared_folder
 
@@ -20,18 +21,15 @@ def store_key(p: Profile) -> list[str]:
 def visit_version_history(visits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Every received version of each visit per facility with its valid period.
 
-    Versions are ordered by received_at, then row_id; the window sorts each
-    (visit key, facility) group on disk-backed buffers.
+    Versions are ordered by received_at, then row_id.
     """
     p = profile
-    w = Window.partitionBy(*store_key(p)).orderBy(p.received_at, p.row_id)
-    nxt = F.lead(p.received_at).over(w)
-    return visits.select(
-        p.row_id, *p.key, p.facility,
-        F.row_number().over(w).cast("int").alias("version"),
-        F.col(p.received_at).alias("valid_from"),
-        nxt.alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    rows = visits.select(p.row_id, *store_key(p), p.received_at)
+    placed = with_neighbours(rows, store_key(p), [p.received_at, p.row_id], p.received_at)
+    return placed.select(
+        p.row_id, *store_key(p), F.col("rank").cast("int").alias("version"),
+        F.col(p.received_at).alias("valid_from"), F.col("next").alias("valid_to"), F.col("next").isNull().alias("is_current"),
+    )
 
 
 def current_versions(
@@ -124,13 +122,13 @@ def transfer_paths(visits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Dat
     rows = dedup._join_on_keys(visits, multi, p, with_facility=False).select(
         *p.key, p.facility, p.row_id, parse_visit_time(p.visit_time).alias("_ts")
     )
-    w = Window.partitionBy(*p.key).orderBy(F.col("_ts").asc_nulls_last(), F.col(p.row_id))
-    starts = rows.withColumn("_prev", F.lag(p.facility).over(w)).filter(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col(p.facility))
+    rows = rows.withColumn("_late", F.col("_ts").isNull())
+    starts = with_neighbours(rows, p.key, ["_late", "_ts", p.row_id], p.facility).filter(
+        F.col("previous").isNull() | (F.col("previous") != F.col(p.facility))
     )
     paths = starts.groupBy(*p.key).agg(
         F.array_sort(
-            F.collect_list(F.struct(F.col("_ts").isNull().alias("_late"), F.col("_ts"), F.col(p.row_id), F.col(p.facility)))
+            F.collect_list(F.struct("_late", "_ts", p.row_id, p.facility))
         ).alias("_steps")
     )
     steps = F.transform(F.col("_steps"), lambda s: s.getField(p.facility))
