@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from visitlens import jobs
-from visitlens.operators import history
+from visitlens.operators import dedup, history
 from visitlens.plans import export, incremental, quality_run, upsert
 from visitlens.plans.buckets import BucketedTable
 from visitlens.profile import SOURCE_FIELDS
@@ -145,3 +145,18 @@ def test_lost_copy_shows_in_the_read_back(spark, tmp_path):
     assert read_back(rows.filter("row_id <> 2")) == [(1, "x"), (3, "y")]
     more = spark.createDataFrame([(4, "z", "1"), (5, "y", "1")], rows.schema)
     assert read_back(rows.unionByName(more)) == [(1, "x"), (2, "x"), (3, "y"), (None, "y"), (None, "z")]
+
+
+def test_whole_clean_visits_are_read_back(spark, tmp_path):
+    # Made-up visits with all their fields; the second is an older copy of the third.
+    def visit(row_id, patient, time, **more):
+        values = {"HospitalName": "North", "C_Unique_Patient_ID": patient, "Visit_ID": "1", "C_Patient_Class": "E", "C_Visit_Date_Time": time} | more
+        return (row_id, *[values.get(f) for f in SOURCE_FIELDS])
+
+    rows = [visit(1, "a", "2026-05-01 10:00:00.0", Age=' 7,"\n'), visit(2, "b", "2026-05-01 10:00:00.0"), visit(3, "b", "2026-05-02 10:00:00.0")]
+    visits = spark.createDataFrame(rows, "row_id long, " + ", ".join(f"{f} string" for f in SOURCE_FIELDS))
+    policies = spark.createDataFrame([("North", 1, "latest_one")], "HospitalName string, rule_group int, policy string")
+    clean = dedup.clean_visits(visits, policies)
+    back = export.read_back(spark, clean, export.export_csv(spark, clean, f"{tmp_path}/clean")).collect()
+    expect = {r[0]: {f: v or "" for f, v in zip(SOURCE_FIELDS, r[1:])} for r in (rows[0], rows[2])}
+    assert len(back) == 2 and {r.row_id: r.fields for r in back} == expect
