@@ -116,3 +116,19 @@ def test_race_breakdown(visits, policies, codes):
     assert rows["ONE_B"].label_percent["Unknown"] == 100.0
     for r in rows.values():
         assert abs(sum(r.label_percent.values()) - 100) <= 0.005 * len(r.label_percent)
+
+
+def test_fields_pass_duplicate_resolution_as_bits(spark, odd_dir):
+    visits = spark.read.parquet(f"{odd_dir}/visit_extract.parquet")
+    policies = spark.read.parquet(f"{odd_dir}/facility_policies.parquet")
+    seen = []
+
+    def clean(rows):
+        seen.extend(rows.columns)
+        return dedup.clean_visits(rows, policies)
+
+    fields = [f for f in SOURCE_FIELDS if f != "HospitalName"]
+    narrow = completeness.completeness_counts(completeness.filled_only(visits, fields, clean), fields)
+    plain = completeness.completeness_counts(clean(visits), fields)
+    assert sorted(narrow.collect(), key=str) == sorted(plain.collect(), key=str)
+    assert len(seen) - len(visits.columns) < 12

@@ -9,9 +9,10 @@ made from the small aggregated rows afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.expressions import is_filled, parse_visit_time, percent, week_start
@@ -19,6 +20,7 @@ from visitlens.functions.sql_fragments import filled, pct, tagged_sql
 from visitlens.profile import DEFAULT_PROFILE, DEFAULT_TIERS, Profile
 
 VISITS = "visits"
+_WORD = 32  # fields per number, as one bit each
 
 
 def _cnt(field: str) -> str:
@@ -36,6 +38,37 @@ def presence_flags(
     return visits.select(p.row_id, F.create_map(*entries).alias("flags"))
 
 
+def filled_only(
+    visits: DataFrame,
+    fields: Sequence[str],
+    step: Callable[[DataFrame], DataFrame],
+    keep: Sequence[str] = (),
+    profile: Profile = DEFAULT_PROFILE,
+) -> DataFrame:
+    """``step(visits)`` for reports that only ask whether ``fields`` are filled.
+
+    Resolving duplicates shuffles every row. So each field goes through it as
+    one bit and comes out as 'given' or NULL. Whole are only the columns that
+    duplicates depend on and those of ``keep``; of a filled diagnosis it
+    matters only that there is one.
+    """
+    p = profile
+    whole = list(dict.fromkeys([p.row_id, p.facility, *p.key, p.visit_time, *keep]))
+    marked = [f for f in dict.fromkeys(fields) if f not in (*whole, p.diagnosis)]
+    words = [marked[i : i + _WORD] for i in range(0, len(marked), _WORD)]
+    bits = [
+        reduce(Column.__add__, [F.when(is_filled(F.col(f"`{f}`"), p.placeholders), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint") for i, f in enumerate(word)])
+        for word in words
+    ]
+    diagnosis = F.col(p.diagnosis)
+    if p.diagnosis not in whole:
+        given = is_filled(diagnosis, p.placeholders) & (diagnosis != "")
+        whole.append(F.when(given, "given").otherwise(diagnosis).alias(p.diagnosis))
+    done = step(visits.select(*whole, *[b.alias(f"_filled{i}") for i, b in enumerate(bits)]))
+    cells = [F.when(F.getbit(f"_filled{n}", F.lit(i)) == 1, "given").alias(f) for n, word in enumerate(words) for i, f in enumerate(word)]
+    return done.select(*[c for c in done.columns if c not in {f"_filled{i}" for i in range(len(words))}], *cells)
+
+
 def filled_counts(
     visits: DataFrame,
     fields: Sequence[str],
