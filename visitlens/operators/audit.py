@@ -22,6 +22,7 @@ from visitlens.functions.expressions import (
 )
 from visitlens.functions.sql_fragments import KEY, filled, pct, tagged_sql, visit_time
 from visitlens.operators import dedup
+from visitlens.operators.completeness import filled_only
 from visitlens.profile import DEFAULT_PROFILE, SOURCE_FIELDS, Profile
 
 
@@ -415,9 +416,9 @@ def facility_scorecard(
     """One row per facility: volume, duplicates, clean rows, bad times, late
     rows and tier scores, all from one aggregate over the tagged rows."""
     p = profile
-    tagged = dedup.tag_visits(visits, policies, p)
     keep = F.col("keep")
     fields = list(dict.fromkeys(f for rows in layout.values() for f in rows))
+    tagged = filled_only(visits, fields, lambda rows: dedup.tag_visits(rows, policies, p), [p.received_at], p)
     lag = lag_hours(p)
     aggs = [
         F.coalesce(F.max("policy"), F.lit("none")).alias("policy"),
