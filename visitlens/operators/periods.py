@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from visitlens.functions.expressions import parse_visit_time, percent
 from visitlens.functions.sql_fragments import visit_time as _sql_time
 from visitlens.operators import dedup
-from visitlens.operators.completeness import VISITS, _long, filled_counts
+from visitlens.operators.completeness import VISITS, _long, filled_counts, filled_only
 from visitlens.profile import DEFAULT_PROFILE, Profile
 
 
@@ -61,7 +61,7 @@ def completeness_window_change(
     windowed = visits.withColumn("_period", period).filter(F.col("_period").isNotNull())
     # Deduplicate each window separately: the window joins the visit key.
     wp = replace(p, key=(*p.key, "_period"))
-    clean = dedup.clean_visits(windowed, policies, wp)
+    clean = filled_only(windowed, fields, lambda rows: dedup.clean_visits(rows, policies, wp), profile=wp)
     counts = filled_counts(clean, fields, [p.facility, "_period"], p)
     long = _long(counts, fields, [p.facility, "_period", VISITS]).withColumn(
         "pct", percent("filled", VISITS)
