@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.expressions import (
+    filled_sql,
     fingerprint,
     is_blank,
     is_filled,
@@ -427,7 +428,7 @@ def facility_scorecard(
         F.count_if(keep).alias("clean_visits"),
         F.count_if(parse_visit_time(p.visit_time).isNull()).alias("invalid_times"),
         F.count_if(lag > LATE_HOURS).alias("late_rows"),
-    ] + [F.count_if(keep & is_filled(F.col(f"`{f}`"), p.placeholders)).alias(f"_f_{f}") for f in fields]
+    ] + [F.expr(f"count_if(keep AND {filled_sql(f, p.placeholders)})").alias(f"_f_{f}") for f in fields]
     per_fac = tagged.groupBy(p.facility).agg(*aggs)
     scores = []
     for tier in (1, 2, 3):

@@ -10,12 +10,11 @@ made from the small aggregated rows afterwards.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.functions.expressions import is_filled, parse_visit_time, percent, week_start
+from visitlens.functions.expressions import filled_sql, is_filled, parse_visit_time, percent, week_start
 from visitlens.functions.sql_fragments import filled, pct, tagged_sql
 from visitlens.profile import DEFAULT_PROFILE, DEFAULT_TIERS, Profile
 
@@ -56,17 +55,15 @@ def filled_only(
     whole = list(dict.fromkeys([p.row_id, p.facility, *p.key, p.visit_time, *keep]))
     marked = [f for f in dict.fromkeys(fields) if f not in (*whole, p.diagnosis)]
     words = [marked[i : i + _WORD] for i in range(0, len(marked), _WORD)]
-    bits = [
-        reduce(Column.__add__, [F.when(is_filled(F.col(f"`{f}`"), p.placeholders), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint") for i, f in enumerate(word)])
-        for word in words
-    ]
+    bits = [" + ".join(f"IF({filled_sql(f, p.placeholders)}, {1 << i}L, 0L)" for i, f in enumerate(word)) for word in words]
     diagnosis = F.col(p.diagnosis)
     if p.diagnosis not in whole:
         given = is_filled(diagnosis, p.placeholders) & (diagnosis != "")
         whole.append(F.when(given, "given").otherwise(diagnosis).alias(p.diagnosis))
-    done = step(visits.select(*whole, *[b.alias(f"_filled{i}") for i, b in enumerate(bits)]))
-    cells = [F.when(F.getbit(f"_filled{n}", F.lit(i)) == 1, "given").alias(f) for n, word in enumerate(words) for i, f in enumerate(word)]
-    return done.select(*[c for c in done.columns if c not in {f"_filled{i}" for i in range(len(words))}], *cells)
+    done = step(visits.select(*whole, *[F.expr(b).alias(f"_filled{i}") for i, b in enumerate(bits)]))
+    cells = [f"IF(getbit(_filled{n}, {i}) = 1, 'given', NULL) AS `{f}`" for n, word in enumerate(words) for i, f in enumerate(word)]
+    packed = {f"_filled{n}" for n in range(len(words))}
+    return done.selectExpr(*[f"`{c}`" for c in done.columns if c not in packed], *cells)
 
 
 def filled_counts(
@@ -78,7 +75,7 @@ def filled_counts(
     """Per group: ``visits`` and one ``_f_<field>`` filled count per field."""
     p = profile
     aggs = [F.count(F.lit(1)).alias(VISITS)] + [
-        F.count_if(is_filled(F.col(f"`{f}`"), p.placeholders)).alias(_cnt(f)) for f in fields
+        F.expr(f"count_if({filled_sql(f, p.placeholders)})").alias(_cnt(f)) for f in fields
     ]
     return visits.groupBy(*group).agg(*aggs)
 
