@@ -4,7 +4,8 @@ A late record can turn a unique visit into a duplicate, or replace the copy
 that a policy kept. Both happen only among the rows of its visit key. So the
 visits are stored narrow and in buckets of that key; a batch reads and rewrites
 the buckets of its own keys, resolves duplicates there as they stood before and
-after it, and stores by how much each facility's counts changed.
+after it, and stores by how much each facility's counts changed. Batches that
+wait together do so in one pass.
 """
 
 from __future__ import annotations
@@ -48,25 +49,34 @@ class LiveReports:
         stored = self.rows.read()
         if stored is None:
             stored = self._narrow(visits, lambda f: F.col(f"`{f}`"))
-        clean = dedup.clean_visits(stored, self.policies, p).withColumn("change", F.lit(1))
+        clean = dedup.clean_visits(stored, self.policies, p).withColumn("change", F.lit(1)).withColumn("place", F.lit(0))
         last = stored.agg(F.max(p.row_id)).first()[0] or 0
-        self._commit(clean, place=0, batch_id=0, next_row_id=last + 1)
+        self._commit(clean, [{"place": 0, "batch_id": 0, "next_row_id": last + 1}])
 
     def add_landed(self, files: DataFrame) -> None:
-        """Add the batches of ``files`` that are not in yet, lowest batch id first."""
-        done = tables.read_commits(self.spark, self.base).filter("place > 0").select("batch_id")
-        pending = files.select("batch_id").distinct().join(done, "batch_id", "left_anti")
-        # One id per delivered batch that waits.
-        for batch, in pending.orderBy("batch_id").collect():
-            self._add_batch(batch, files.filter(F.col("batch_id") == batch))
+        """Add the batches of ``files`` that are not in yet, lowest batch id first.
 
-    def _add_batch(self, batch: int, files: DataFrame) -> None:
+        All that wait are stored in one pass. Row ids rise from batch to batch,
+        so the store as it stood after each of them can be told from the ids.
+        """
         p = self.profile
+        done = tables.read_commits(self.spark, self.base).filter("place > 0").select("batch_id")
+        pending = files.filter("batch_id IS NOT NULL").join(done, "batch_id", "left_anti")
+        # One row per delivered batch that waits.
+        batches = pending.groupBy("batch_id").count().orderBy("batch_id").collect()
+        if not batches:
+            return
         last = tables.latest_commit(self.spark, self.base)
         start = last["next_row_id"]
-        order = F.row_number().over(Window.orderBy("file_id")) - 1
-        numbered = files.select("file_id").withColumn("order", order.cast("bigint"))
-        parsed = landed.parse_landed_files(files).filter("record_no > 0").join(numbered, "file_id").select(
+        commits, bounds, before = [], [], 0
+        for place, (batch, count) in enumerate(batches, last["place"] + 1):
+            bounds.append(start + before * FILE_ROWS)
+            before += count
+            commits.append({"place": place, "batch_id": batch, "next_row_id": start + (before + 1) * FILE_ROWS})
+
+        order = F.row_number().over(Window.orderBy("batch_id", "file_id")) - 1
+        numbered = pending.select("batch_id", "file_id").withColumn("order", order.cast("bigint"))
+        parsed = landed.parse_landed_files(pending).filter("record_no > 0").join(numbered, ["batch_id", "file_id"]).select(
             "*", (F.lit(start) + F.col("order") * FILE_ROWS + F.col("record_no")).alias(p.row_id),
             (F.col("field_count") != F.col("expected")).alias("malformed"),
         )
@@ -76,27 +86,28 @@ class LiveReports:
         good = self.spark.read.schema(schema).parquet(path).filter("NOT malformed")
         incoming = self._narrow(good, lambda f: F.try_element_at("fields", F.lit(f)))
 
-        # All rows from ``start`` on are this batch's, also those of a stopped attempt.
+        # All rows from ``start`` on are of these batches, also those of a stopped attempt.
         earlier = F.col(p.row_id) < start
 
         def combine(stored: DataFrame | None, new: DataFrame) -> DataFrame:
             return new if stored is None else stored.filter(earlier).unionByName(new)
 
         touched = self.rows.merge(incoming, combine)
-        changes = self._changes(self.rows.read(touched) if touched else incoming, earlier)
-        self._commit(changes, place=last["place"] + 1, batch_id=batch, next_row_id=start + (numbered.count() + 1) * FILE_ROWS)
+        since = F.size(F.filter(F.lit(bounds).cast("array<bigint>"), lambda bound: bound <= F.col(p.row_id)))
+        arrived = F.when(earlier, 0).otherwise(since + last["place"])
+        self._commit(self._changes((self.rows.read(touched) if touched else incoming).withColumn("_arrived", arrived)), commits)
 
-    def _changes(self, rows: DataFrame, earlier: Column) -> DataFrame:
-        """Rows that became clean (``change`` 1) or no longer are (-1) with the rows that are not ``earlier``."""
+    def _changes(self, rows: DataFrame) -> DataFrame:
+        """Rows that became clean (``change`` 1) or no longer are (-1) at each ``place``, the batches by which rows arrived."""
         p = self.profile
-        new_keys = rows.filter(~earlier).select(*[F.col(k).alias(f"_new{i}") for i, k in enumerate(p.key)]).distinct()
+        new_keys = rows.filter("_arrived > 0").select(*[F.col(k).alias(f"_new{i}") for i, k in enumerate(p.key)], F.col("_arrived").alias("place")).distinct()
         same = [F.col(k).eqNullSafe(F.col(f"_new{i}")) for i, k in enumerate(p.key)]
-        # Both states go through one resolution, told apart by one more key part.
-        states = F.when(earlier, F.array(F.lit("before"), F.lit("after"))).otherwise(F.array(F.lit("after")))
-        both = rows.join(new_keys, same, "left_semi").withColumn("_state", F.explode(states))
-        clean = dedup.clean_visits(both, self.policies, replace(p, key=(*p.key, "_state")))
+        # All states go through one resolution, told apart by two more key parts.
+        states = F.when(F.col("_arrived") < F.col("place"), F.array(F.lit("before"), F.lit("after"))).otherwise(F.array(F.lit("after")))
+        met = rows.join(new_keys, [*same, F.col("_arrived") <= F.col("place")]).drop(*[f"_new{i}" for i in range(len(p.key))])
+        clean = dedup.clean_visits(met.withColumn("_state", F.explode(states)), self.policies, replace(p, key=(*p.key, "place", "_state")))
         change = F.count_if(F.col("_state") == "after") - F.count_if(F.col("_state") == "before")
-        return clean.groupBy(p.row_id, p.facility, *self.filled).agg(change.alias("change")).filter("change != 0")
+        return clean.groupBy("place", p.row_id, p.facility, *self.filled).agg(change.alias("change")).filter("change != 0")
 
     def _narrow(self, records: DataFrame, field) -> DataFrame:
         """What duplicates and counts depend on: key, time, whether there is a diagnosis, and filled cells per tier."""
@@ -111,15 +122,16 @@ class LiveReports:
             F.when(diagnosis != "", "given").otherwise(diagnosis).alias(p.diagnosis), *cells,
         )
 
-    def _commit(self, changed: DataFrame, **info) -> None:
-        """Store the changes per facility; the commit makes them count."""
-        counts = changed.groupBy(self.profile.facility).agg(
+    def _commit(self, changed: DataFrame, commits: Sequence[dict]) -> None:
+        """Store the changes per place and facility; the commits, one per place, make them count together."""
+        counts = changed.groupBy("place", self.profile.facility).agg(
             F.count_if(F.col("change") > 0).alias("added"), F.count_if(F.col("change") < 0).alias("removed"),
             *[F.sum(F.col(c) * F.col("change")).alias(c) for c in self.filled],
         )
         version = tables.new_version()
-        tables.write_version(counts, f"{self.base}/changes", version)
-        tables.commit(self.spark, self.base, version, **info)
+        named = counts.withColumn("version", F.format_string(f"{version}-%09d", "place")).drop("place")
+        named.write.mode("append").partitionBy("version").parquet(f"{self.base}/changes")
+        tables.commit_all(self.spark, self.base, [{"version": f"{version}-{c['place']:09d}", **c} for c in commits])
 
     def history(self) -> DataFrame:
         """Per landed batch and facility that it changed: clean visits added and removed, and the figures after it."""
@@ -127,7 +139,7 @@ class LiveReports:
         commits = tables.read_commits(self.spark, self.base).select("version", "place", "batch_id").collect()
         folder = f"{self.base}/changes"
         schema = f"`{p.facility}` string, added long, removed long, " + "".join(f"{c} long, " for c in self.filled) + "version string"
-        stored = self.spark.read.schema(schema).option("basePath", folder).parquet(*[f"{folder}/version={c['version']}" for c in commits])
+        stored = self.spark.read.schema(schema).parquet(folder)
         placed = stored.join(self.spark.createDataFrame(commits, "version string, place long, batch_id long"), "version")
         # One row per facility and batch is left here.
         so_far = Window.partitionBy(p.facility).orderBy("place")

@@ -9,6 +9,7 @@ no reader sees, and a rerun writes a new one; nothing is ever overwritten.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +45,14 @@ def latest_commit(spark: SparkSession, base: str, **match) -> dict | None:
 
 def commit(spark: SparkSession, base: str, version: str, **info) -> None:
     """Append the commit row that makes a written version visible."""
-    cols = {"version": version, "committed_at": datetime.now(timezone.utc).replace(tzinfo=None), **info}
-    spark.createDataFrame([tuple(cols.values())], list(cols.keys())).write.mode("append").parquet(
-        f"{base}/{COMMITS}"
-    )
+    commit_all(spark, base, [{"version": version, **info}])
+
+
+def commit_all(spark: SparkSession, base: str, commits: Sequence[dict]) -> None:
+    """Append the commit rows of several versions, which one file makes visible together."""
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    rows = [{"version": c["version"], "committed_at": now, **c} for c in commits]
+    spark.createDataFrame([tuple(r.values()) for r in rows], list(rows[0])).coalesce(1).write.mode("append").parquet(f"{base}/{COMMITS}")
 
 
 def write_version(df: DataFrame, base: str, version: str, fmt: str = "parquet", **options) -> str:
