@@ -124,3 +124,13 @@ def test_quarantined_rows_are_written_apart(spark, odd_dir, tmp_path):
     columns = ["row_id", "reasons", "passed"]
     assert sorted(back.select(columns).collect()) == sorted(marked.select(columns).collect())
     assert back.filter("passed").count() == marked.filter("reasons = ''").count()
+
+
+def test_reports_store_no_texts_that_they_do_not_need(spark, odd_dir, tmp_path):
+    store = VisitStore(spark, odd_dir)
+    path = export.export_csv(spark, store.visits, f"{tmp_path}/raw")
+    csv_reports.reports_from_csv(spark, path, store.policies, store.race_labels, store.report_fields, f"{tmp_path}/out")
+    clean = spark.read.parquet(f"{tmp_path}/out/clean")
+    assert {r[0] for r in clean.select("ChiefComplaintOrig").distinct().collect()} <= {None, "given"}
+    numbers = [r[0] for r in csv_reports.read_raw_extract(spark, path).select("row_id").orderBy("row_id").collect()]
+    assert numbers == list(range(1, store.visits.count() + 1))
