@@ -40,9 +40,14 @@ def ingest_files(spark: SparkSession, files: DataFrame, required: Sequence[str],
 
 
 def write_apart(spark: SparkSession, marked: DataFrame, base: str) -> DataFrame:
-    """Write rows in one pass to ``passed=true`` and ``passed=false`` folders of a new version, and read them back."""
+    """Write rows to ``passed=true`` and ``passed=false`` folders of a new version, and read them back.
+
+    Each folder has a pass of its own: one pass over both would first sort the
+    whole rows of every task by ``passed``, mostly on disk.
+    """
     version = tables.new_version()
     path = f"{base}/version={version}"
-    marked.write.partitionBy("passed").parquet(path)
+    for folder, rows in (("passed=true", marked.filter("passed")), ("passed=false", marked.filter("passed IS NOT TRUE"))):
+        rows.drop("passed").write.parquet(f"{path}/{folder}")
     tables.commit(spark, base, version, path=path)
     return spark.read.schema(marked.schema).parquet(path)
