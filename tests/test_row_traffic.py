@@ -13,6 +13,7 @@ import pytest
 #: Bytes shuffled for each row of the visit table. A whole row as it is takes about 1000.
 MOST_BYTES = {
     "quarantine_invalid_rows": 10,
+    "upsert_current_visits": 1000,
 }
 
 APPLICATION = """

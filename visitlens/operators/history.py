@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.expressions import parse_visit_time
 from visitlens.operators import dedup
+from visitlens.operators.packing import packed
 from visitlens.operators.segments import with_neighbours
 from visitlens.profile import DEFAULT_PROFILE, Profile
 from visitlens.session import shared_folder
 
+#: A key with more versions than this is reduced to its newest one before rows are shuffled.
+CROWD = 10_000
+
 
 def store_key(p: Profile) -> list[str]:
     return [*p.key, p.facility]
@@ -33,26 +37,38 @@ def visit_version_history(visits: DataFrame, profile: Profile = DEFAULT_PROFILE)
 
 
 def current_versions(
-    visits: DataFrame, profile: Profile = DEFAULT_PROFILE, ties: Sequence[str] = ()
+    visits: DataFrame, profile: Profile = DEFAULT_PROFILE, ties: Sequence[str] = (), place: Sequence[str] = ()
 ) -> DataFrame:
     """The newest received version per (visit key, facility), all columns.
 
-    A partial aggregate keeps the latest (received_at, row_id) per key, then
-    the rows meet it in one join. Columns named in ``ties`` tell copies of one
-    row apart; the copy with the highest values stays.
+    Columns named in ``ties`` tell copies of one row apart; the copy with the
+    highest values stays. Those of ``place`` depend on the key alone; the
+    result is dealt to tasks by them, so that it needs no further shuffle.
+
+    Whole rows are shuffled once. Of keys with very many versions, such as
+    blank ids, only the newest version is, so no task gets them all.
     """
     p = profile
-    keys = dedup._stat_keys(p)
-    latest = visits.groupBy(
-        *[F.col(k).alias(s) for k, s in zip(p.key, keys)], F.col(p.facility).alias(dedup._FAC)
-    ).agg(F.max(F.struct(p.received_at, p.row_id, *ties)).alias("_top"))
-    rows = dedup._join_on_keys(visits, latest, p, with_facility=True)
-    for column in (p.row_id, *ties):
-        rows = rows.filter(F.col(column) == F.col("_top")[column])
-    return rows.drop("_top")
+    keys = store_key(p)
+    age = F.struct(p.received_at, p.row_id, *ties)
+    crowded = visits.groupBy(
+        *[F.col(k).alias(s) for k, s in zip(p.key, dedup._stat_keys(p))], F.col(p.facility).alias(dedup._FAC)
+    ).agg(F.max(age).alias("_top"), F.count(F.lit(1)).alias("_versions")).filter(F.col("_versions") > CROWD).drop("_versions")
+    # At most one row in CROWD, which is small enough for every task.
+    rows = dedup._join_on_keys(visits, F.broadcast(crowded), p, with_facility=True, how="left")
+    rows = rows.filter(F.col("_top").isNull() | (age == F.col("_top"))).drop("_top")
 
+    def newest(df: DataFrame) -> DataFrame:
+        whole = F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in (*place, *keys)])
+        groups = df.repartition(*(place or keys)).groupBy(*place, *keys).agg(F.max_by(whole, age).alias("_newest"))
+        return groups.select(*place, *keys, "_newest.*")
 
-def merge_current(current: DataFrame, incoming: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return packed(rows, [*keys, *place, *ties], newest)
+
+
+def merge_current(
+    current: DataFrame, incoming: DataFrame, profile: Profile = DEFAULT_PROFILE, place: Sequence[str] = ()
+) -> DataFrame:
     """Merge incoming rows into a current-state table (same columns).
 
     Any load order gives the same table, and so does a repeated load: a row
@@ -61,7 +77,7 @@ def merge_current(current: DataFrame, incoming: DataFrame, profile: Profile = DE
     both = current.withColumn("_incoming", F.lit(0)).unionByName(
         incoming.select(*current.columns).withColumn("_incoming", F.lit(1))
     )
-    return current_versions(both, profile, ties=["_incoming"]).drop("_incoming")
+    return current_versions(both, profile, ["_incoming"], place).drop("_incoming")
 
 
 def ordered_positions(df: DataFrame, order: Sequence[str], partitions: int) -> DataFrame:

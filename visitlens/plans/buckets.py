@@ -16,6 +16,8 @@ from visitlens.plans import tables
 
 BUCKETS = 64
 BUCKET = "_bucket"
+PIECE = "_piece"
+PIECES = 16
 
 
 class BucketedTable:
@@ -32,6 +34,11 @@ class BucketedTable:
     def bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in self.keys]), F.lit(self.buckets)).cast("int")
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Rows with their bucket and the piece of it, by which several tasks can share a large bucket."""
+        piece = F.pmod(F.xxhash64(F.lit(PIECE), *[F.col(f"`{k}`") for k in self.keys]), F.lit(PIECES)).cast("int")
+        return rows.withColumn(BUCKET, self.bucket_of()).withColumn(PIECE, piece)
+
     def versions(self) -> dict[int, str]:
         """The newest committed folder of every bucket that holds rows."""
         commits = tables.read_commits(self.spark, self.base)
@@ -50,13 +57,16 @@ class BucketedTable:
         """Write ``combine(stored rows, incoming)`` over the buckets of the incoming keys; returns these buckets.
 
         ``combine`` gets all stored rows of those buckets and returns their new
-        content, in which every key stays in its bucket.
+        content, in which every key stays in its bucket. If that has the column
+        ``BUCKET``, its rows already lie together by bucket and are written as they are.
         """
         touched = sorted(r[0] for r in incoming.select(self.bucket_of()).distinct().collect())
         version = tables.new_version()
         if touched:
-            merged = combine(self.read(touched), incoming).withColumn(BUCKET, self.bucket_of())
-            # Adaptive execution then splits large buckets over several tasks and files.
-            merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.base}/version={version}")
+            merged = combine(self.read(touched), incoming)
+            if BUCKET not in merged.columns:
+                # Adaptive execution then splits large buckets over several tasks and files.
+                merged = merged.withColumn(BUCKET, self.bucket_of()).hint("rebalance", BUCKET)
+            merged.write.partitionBy(BUCKET).parquet(f"{self.base}/version={version}")
         tables.commit(self.spark, self.base, version, buckets=self.buckets, touched=",".join(map(str, touched)), **info)
         return touched

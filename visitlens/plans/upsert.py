@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlens.operators import history
-from visitlens.plans.buckets import BUCKETS, BucketedTable
+from visitlens.plans.buckets import BUCKET, BUCKETS, PIECE, BucketedTable
 from visitlens.profile import DEFAULT_PROFILE, Profile
 
 
@@ -19,10 +19,14 @@ def upsert(
     the same table.
     """
 
+    table = BucketedTable(spark, base, history.store_key(profile), buckets)
+
     def newest(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-        return history.current_versions(rows, profile) if stored is None else history.merge_current(stored, rows, profile)
+        rows, place = table.placed(rows), [BUCKET, PIECE]
+        if stored is None:
+            return history.current_versions(rows, profile, place=place).drop(PIECE)
+        return history.merge_current(table.placed(stored), rows, profile, place).drop(PIECE)
 
-    table = BucketedTable(spark, base, history.store_key(profile), buckets)
     table.merge(incoming, newest)
     current = table.read()
     return incoming.limit(0) if current is None else current
