@@ -14,6 +14,7 @@ import pytest
 MOST_BYTES = {
     "quarantine_invalid_rows": 10,
     "upsert_current_visits": 1000,
+    "consolidate_visits": 900,
 }
 
 APPLICATION = """

@@ -1,8 +1,7 @@
 """What repeated rows of one visit have in common, and one record made of them all.
 
 Rows with the same visit key and facility are versions of a visit. Both jobs
-are single aggregates over these groups, so a large group is combined on the
-map side and never held as rows.
+are single aggregates over these groups, which never hold a group's rows.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions.expressions import is_blank, is_filled
+from visitlens.operators.packing import packed
 from visitlens.profile import DEFAULT_PROFILE, Profile
 
 
@@ -33,7 +33,11 @@ def consolidate_visits(visits: DataFrame, profile: Profile = DEFAULT_PROFILE) ->
         F.max(F.struct(is_filled(f"`{f}`", p.placeholders).alias("filled"), *age, F.col(f"`{f}`").alias("value"))).alias(f"_b{i}")
         for i, f in enumerate(p.source_fields)
     ]
-    groups = visits.groupBy(*p.key, p.facility, F.when(no_key, F.col(p.row_id)).alias("_own")).agg(
+    visit = [*p.key, p.facility, "_own"]
+    rows = visits.select(*dict.fromkeys([*p.source_fields, *p.key, p.facility, p.row_id, p.received_at]), F.when(no_key, F.col(p.row_id)).alias("_own"))
+    # Versions meet before they are aggregated, as the aggregate of a single row is several times as large as the row.
+    together = packed(rows, visit, lambda df: df.repartition(*visit).sortWithinPartitions(*visit))
+    groups = together.groupBy(*visit).agg(
         F.count(F.lit(1)).alias("versions"), F.max(F.struct(*age, blanks.alias("blanks"))).alias("_newest"), *best
     )
     fields = [x for i, f in enumerate(p.source_fields) for x in (F.lit(f), F.col(f"_b{i}.value"))]
