@@ -15,6 +15,7 @@ MOST_BYTES = {
     "quarantine_invalid_rows": 10,
     "upsert_current_visits": 1000,
     "consolidate_visits": 900,
+    "replay_daily_runs": 900,
 }
 
 APPLICATION = """
