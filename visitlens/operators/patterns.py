@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from visitlens.functions.expressions import is_blank, is_filled, parse_visit_time
 from visitlens.profile import DEFAULT_PROFILE, Profile
 
-#: Texts of this length or more are compared by their digest, which is exactly as long.
-DIGEST_LENGTH = 64
+#: Texts of this many bytes or more are compared by their SHA-256 digest, which is exactly as long.
+DIGEST_LENGTH = 32
 
 
 def fields_missing_together(visits: DataFrame, fields: Sequence[str], profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -83,22 +83,27 @@ def value_mix_change(
     start, prior = as_of - timedelta(days=days - 1), as_of - timedelta(days=2 * days - 1)
     rows = visits.withColumn("_current", day >= F.lit(start)).filter(day.between(F.lit(prior), F.lit(as_of)))
 
-    def cell(f: str):
+    # Most of what is shuffled are values that occur once, so a cell is kept short: its field is a number.
+    names = list(dict.fromkeys(fields))
+
+    def cell(number: int, f: str):
         text = F.col(f"`{f}`").cast("string")
-        short = F.when(F.length(text) < DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
-        return F.struct(F.lit(f).alias("field_name"), F.when(is_filled(text, p.placeholders), short).alias("value"))
+        short = F.when(F.octet_length(text) < DIGEST_LENGTH, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
+        return F.struct(F.lit(number).alias("_field"), F.when(is_filled(text, p.placeholders), short).alias("value"))
 
-    cells = rows.select(p.facility, "_current", F.inline(F.array(*[cell(f) for f in dict.fromkeys(fields)]))).filter("value IS NOT NULL")
-    values = cells.groupBy(p.facility, "field_name", "value").agg(
+    cells = rows.select(p.facility, "_current", F.inline(F.array(*[cell(i, f) for i, f in enumerate(names)]))).filter("value IS NOT NULL")
+    values = cells.groupBy(p.facility, "_field", "value").agg(
         F.count_if("_current").alias("now"), F.count_if(~F.col("_current")).alias("before")
     )
-    totals = values.groupBy(F.col(p.facility).alias("_f"), F.col("field_name").alias("_n")).agg(
+    totals = values.groupBy(F.col(p.facility).alias("_f"), F.col("_field").alias("_n")).agg(
         F.sum("now").alias("current_filled"), F.sum("before").alias("prior_filled")
     ).filter("current_filled > 0 AND prior_filled > 0")
     moved = F.abs(F.col("now") / F.col("current_filled") - F.col("before") / F.col("prior_filled"))
-    joined = values.join(totals, F.col(p.facility).eqNullSafe(F.col("_f")) & (F.col("field_name") == F.col("_n")))
-    return joined.groupBy(p.facility, "field_name", "current_filled", "prior_filled").agg(
+    joined = values.join(totals, F.col(p.facility).eqNullSafe(F.col("_f")) & (F.col("_field") == F.col("_n")))
+    changes = joined.groupBy(p.facility, "_field", "current_filled", "prior_filled").agg(
         F.sum(F.when(F.col("before") == 0, F.col("now")).otherwise(0)).alias("appeared"),
         F.sum(F.when(F.col("now") == 0, F.col("before")).otherwise(0)).alias("vanished"),
         F.least(F.sum(moved) / 2, F.lit(1.0)).alias("distance"),
     )
+    name = F.array(*[F.lit(f) for f in names])[F.col("_field")].alias("field_name")
+    return changes.select(p.facility, name, "current_filled", "prior_filled", "appeared", "vanished", "distance")
