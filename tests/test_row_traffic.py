@@ -17,6 +17,7 @@ MOST_BYTES = {
     "consolidate_visits": 900,
     "replay_daily_runs": 900,
     "value_mix_change": 1200,
+    "ordered_extract": 850,
 }
 
 APPLICATION = """

@@ -113,6 +113,12 @@ def extract_order(profile: Profile = DEFAULT_PROFILE) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in (*profile.extract_order, profile.row_id)]
 
 
+def in_extract_order(visits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Whole visit rows, sorted for an export."""
+    p = profile
+    return packed(visits, [*p.extract_order, p.row_id], lambda rows: rows.orderBy(*extract_order(p)))
+
+
 def ordered_extract(visits: DataFrame, partitions: int = 8, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Visit rows in extract order with their position."""
     p = profile
