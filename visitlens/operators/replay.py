@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from visitlens.functions.expressions import is_filled, parse_visit_time, percent
 from visitlens.operators import dedup
 from visitlens.profile import DEFAULT_PROFILE, Profile
+from visitlens.session import shared_folder
 
 
 def replay_daily_runs(
@@ -52,6 +53,9 @@ def replay_daily_runs(
         F.when(F.col("_arrived").isNotNull(), F.greatest(visited, "_arrived", first)).alias("_seen"),
         F.date_add(F.least(F.date_add(visited, days), last), 1).alias("_end"),
     ).drop("_visited", "_arrived")
+    # Stored once: five steps read these narrow rows, and counting their filled fields is most of the work.
+    shared_folder(visits.sparkSession)
+    rows = rows.checkpoint()
     counted = dedup.with_key_count(rows, p)
 
     def in_views(df: DataFrame) -> DataFrame:
