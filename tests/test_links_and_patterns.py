@@ -138,6 +138,15 @@ def test_value_mix_change(spark):
             expected[place, name] = (c, b, sum(now[v] for v in now if v not in before),
                                      sum(before[v] for v in before if v not in now), pytest.approx(distance))
     assert {tuple(r[:2]): tuple(r[2:]) for r in got.collect()} == expected
+    short = patterns.short_texts(visits(spark, rows, names), ["b.x", "c"])
+    assert {tuple(r[:2]): tuple(r[2:]) for r in patterns.value_mix_change(short, ["c", "b.x", "a", "never"], date(2026, 5, 31)).collect()} == expected
+
+
+def test_short_texts_differ_where_the_texts_do(spark):
+    texts = ["", "none", "é" * 31, "é" * 32, "x" * 63, "x" * 64, "x" * 65, "x" * 64 + " ", None]
+    found = [r["b.x"] for r in patterns.short_texts(visits(spark, list(enumerate(texts)), ["b.x"]), ["b.x"]).orderBy("row_id").collect()]
+    assert len(set(found)) == len(texts) and max(len(t) for t in found if t is not None) == 64
+    assert [t for t in found if t in texts] == ["", "none", "é" * 31, "x" * 63, None]
 
 
 def test_patient_counts_from_stored_days(spark, tmp_path):

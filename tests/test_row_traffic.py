@@ -16,7 +16,7 @@ MOST_BYTES = {
     "upsert_current_visits": 1000,
     "consolidate_visits": 900,
     "replay_daily_runs": 900,
-    "value_mix_change": 1200,
+    "value_mix_change": 850,
     "ordered_extract": 850,
 }
 

Count value frequencies once in value_mix_change

Symptom: value_mix_change shuffled 598 MB and read 783 MB of shuffled data for a 90 MB visit table.
Evidence: Whole rows with long notes took 281 MB on their way through deduplication, and all distinct values were read twice and shuffled again to meet their totals.
Fix: Long texts travel as digests, since they are only compared. Values are summed up by how often each period has them, and the totals come from these few rows without a join. Texts are exploded before they are shortened, which keeps the generated code small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1775 -> 875 s, shuffle 5.64 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 372 -> 441 MB; at 6 GB of input CPU 9148 -> 3785 s, shuffle 34.23 -> 29.82 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 5.61 GB, longest task 52 -> 31 s, peak JVM execution memory of a task 542 -> 475 MB; with hot keys, at 1 GB of input CPU 1710 -> 790 s, shuffle 5.62 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 372 -> 441 MB.

@@ -734,7 +734,8 @@ def value_mix_change(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF
     fields = tier_fields(s.report_fields)
     needed = list(dict.fromkeys([P.row_id, P.facility, *P.key, P.visit_time, P.diagnosis]))
     visits = s.visits.select(*needed, *[F.col(f"`{f}`") for f in fields if f not in needed])
-    clean = packed(visits, needed, lambda rows: dedup.clean_visits(rows, s.policies))
+    short = patterns.short_texts(visits, [f for f in fields if f not in needed])
+    clean = packed(short, needed, lambda rows: dedup.clean_visits(rows, s.policies))
     return patterns.value_mix_change(clean, fields, as_of)
 
 

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.expressions import is_blank, is_filled, parse_visit_time
@@ -16,6 +16,8 @@ from visitlens.profile import DEFAULT_PROFILE, Profile
 
 #: Texts of this many bytes or more are compared by their SHA-256 digest, which is exactly as long.
 DIGEST_LENGTH = 32
+#: The same digest, written as hexadecimal text.
+HEX_DIGEST_LENGTH = 64
 
 
 def fields_missing_together(visits: DataFrame, fields: Sequence[str], profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -69,6 +71,20 @@ def fields_missing_together(visits: DataFrame, fields: Sequence[str], profile: P
     return rows.withColumn("correlation", F.when(spread > 0, F.round((n * both - a * b).cast("double") / spread, 4)))
 
 
+def short_texts(visits: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``visits`` with a SHA-256 digest for each text of ``fields`` that is as long as the digest or longer.
+
+    Equal texts stay equal and others different, so rows that are only
+    compared by these fields take less room on their way.
+    """
+
+    def short(f: str):
+        text = F.col(f"`{f}`").cast("string")
+        return F.when(F.octet_length(text) >= HEX_DIGEST_LENGTH, F.sha2(text, 256)).otherwise(text)
+
+    return visits.withColumns({f: short(f) for f in fields})
+
+
 def value_mix_change(
     visits: DataFrame, fields: Sequence[str], as_of: date, days: int = 30, profile: Profile = DEFAULT_PROFILE
 ) -> DataFrame:
@@ -83,26 +99,27 @@ def value_mix_change(
     start, prior = as_of - timedelta(days=days - 1), as_of - timedelta(days=2 * days - 1)
     rows = visits.withColumn("_current", day >= F.lit(start)).filter(day.between(F.lit(prior), F.lit(as_of)))
 
-    # Most of what is shuffled are values that occur once, so a cell is kept short: its field is a number.
     names = list(dict.fromkeys(fields))
-
-    def cell(number: int, f: str):
-        text = F.col(f"`{f}`").cast("string")
-        short = F.when(F.octet_length(text) < DIGEST_LENGTH, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
-        return F.struct(F.lit(number).alias("_field"), F.when(is_filled(text, p.placeholders), short).alias("value"))
-
-    cells = rows.select(p.facility, "_current", F.inline(F.array(*[cell(i, f) for i, f in enumerate(names)]))).filter("value IS NOT NULL")
+    texts = F.array(*[F.col(f"`{f}`").cast("string") for f in names])
+    filled = rows.select(p.facility, "_current", F.posexplode(texts).alias("_field", "text")).filter(is_filled("text", p.placeholders))
+    # Most of what is shuffled are values that occur once, so a cell is kept short: its field is a number.
+    text = F.col("text")
+    short = F.when(F.octet_length(text) < DIGEST_LENGTH, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
+    cells = filled.select(p.facility, "_current", "_field", short.alias("value"))
     values = cells.groupBy(p.facility, "_field", "value").agg(
         F.count_if("_current").alias("now"), F.count_if(~F.col("_current")).alias("before")
     )
-    totals = values.groupBy(F.col(p.facility).alias("_f"), F.col("_field").alias("_n")).agg(
-        F.sum("now").alias("current_filled"), F.sum("before").alias("prior_filled")
-    ).filter("current_filled > 0 AND prior_filled > 0")
-    moved = F.abs(F.col("now") / F.col("current_filled") - F.col("before") / F.col("prior_filled"))
-    joined = values.join(totals, F.col(p.facility).eqNullSafe(F.col("_f")) & (F.col("_field") == F.col("_n")))
-    changes = joined.groupBy(p.facility, "_field", "current_filled", "prior_filled").agg(
-        F.sum(F.when(F.col("before") == 0, F.col("now")).otherwise(0)).alias("appeared"),
-        F.sum(F.when(F.col("now") == 0, F.col("before")).otherwise(0)).alias("vanished"),
+    # A value matters only by how often each period has it. Most share these two counts, so few rows go on.
+    mix = values.groupBy(p.facility, "_field", "now", "before").agg(F.count(F.lit(1)).alias("values"))
+    now, before = F.col("now") * F.col("values"), F.col("before") * F.col("values")
+    field = Window.partitionBy(p.facility, "_field")
+    with_totals = mix.withColumns({"current_filled": F.sum(now).over(field), "prior_filled": F.sum(before).over(field)}).filter(
+        "current_filled > 0 AND prior_filled > 0"
+    )
+    moved = F.abs(now / F.col("current_filled") - before / F.col("prior_filled"))
+    changes = with_totals.groupBy(p.facility, "_field", "current_filled", "prior_filled").agg(
+        F.sum(F.when(F.col("before") == 0, now).otherwise(0)).alias("appeared"),
+        F.sum(F.when(F.col("now") == 0, before).otherwise(0)).alias("vanished"),
         F.least(F.sum(moved) / 2, F.lit(1.0)).alias("distance"),
     )
     name = F.array(*[F.lit(f) for f in names])[F.col("_field")].alias("field_name")
