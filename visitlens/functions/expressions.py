Parse visit times with one cast, and once per row in keep_latest_one

Symptom: keep_latest_one took 796 CPU seconds a GB, most of them in its join, and CPU cost grew faster than the data.
Evidence: The join sorted by an expression, so each comparison parsed two visit times again. Parsing itself names eight splits of the text for each row.
Fix: The time is a column before the join, which then compares plain times and row ids. Visit times are checked by the same pattern as before and then cast, which makes every job that reads them cheaper.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1022 -> 254 s, shuffle 0.97 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 50 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5031 -> 816 s, shuffle 5.85 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 56 -> 7 s, peak JVM execution memory of a task 268 -> 235 MB; with hot keys, at 1 GB of input CPU 1050 -> 268 s, shuffle 0.97 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 52 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -30,21 +30,11 @@ def parse_visit_time(c: str | Column) -> Column:
     """Parse a visit time strictly; NULL when the text is not in the form.
 
     The date and time must exist (no 30 February, hour 24 or second 60).
-    The result is a zone-less timestamp with microseconds. One regular
-    expression checks the form, one split takes the seven parts.
+    The result is a zone-less timestamp with microseconds. The cast alone
+    would take other forms too, so a regular expression checks the form.
     """
     c = _col(c)
-    parts = F.split(c, "[- :.]")
-
-    def part(i: int) -> Column:
-        return F.element_at(parts, i + 1).cast("int")
-
-    frac = F.rpad(F.element_at(parts, 7), 6, "0").cast("int")
-    seconds = (part(5) * 1_000_000 + frac).cast("decimal(14,0)") / F.lit(1_000_000)
-    return F.when(
-        c.rlike(VISIT_TIME_PATTERN) & (part(5) < 60),
-        F.try_make_timestamp_ntz(part(0), part(1), part(2), part(3), part(4), seconds.cast("decimal(8,6)")),
-    )
+    return F.when(c.rlike(VISIT_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def micros(c: str | Column) -> Column:

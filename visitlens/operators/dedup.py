@@ -224,9 +224,12 @@ def keep_latest_with_ties(visits: DataFrame, profile: Profile = DEFAULT_PROFILE)
 def keep_latest_one(visits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Per (visit key, facility), the latest valid row, ties to the highest row id."""
     p = profile
-    rows = _join_on_keys(visits, _latest_stats(visits, p), p, with_facility=True)
-    last = time_then_row(parse_visit_time(p.visit_time), F.col(p.row_id)) == F.col("_latest_row")
-    return rows.filter(last).select(*visits.columns)
+    # Parsed in a column of its own, a time is not parsed again in every comparison while the join sorts.
+    timed = visits.withColumn("_vt", parse_visit_time(p.visit_time))
+    last_id = F.col("_latest_row") - time_then_row(F.col("_latest"), F.lit(0))
+    stats = _latest_stats(visits, p).withColumn("_last_id", last_id.cast("bigint")).drop("_latest_row")
+    rows = _join_on_keys(timed, stats, p, with_facility=True)
+    return rows.filter((F.col("_vt") == F.col("_latest")) & (F.col(p.row_id) == F.col("_last_id"))).select(*visits.columns)
 
 
 def keep_nonempty(visits: DataFrame, column: str = "DischargeDiagnosis") -> DataFrame:
